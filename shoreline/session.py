@@ -8,6 +8,7 @@ set it themselves before calling.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,19 @@ def build_session(master: str | None = None, app: str = "shoreline", **conf: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name shared storage, and an unset one is an
+    error. A single-machine session (``local`` master) without it gets a fresh
+    folder of its own, set as the session's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for tables and state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for tables and state")
+        root = tempfile.mkdtemp(prefix="shoreline-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
