@@ -29,8 +29,8 @@ def test_matches_reference_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
-def test_table_scan_prunes_partitions(spark, tables):
-    plan = ld.table_scan(spark, tables)._jdf.queryExecution().executedPlan().toString()
+def test_table_scan_prunes_partitions(spark, data_dir):
+    plan = ld.table_scan(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[isnotnull\(date#\d+\), \(date#\d+ >= 2025-05-01\)", plan)
 
 
