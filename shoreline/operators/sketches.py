@@ -1,0 +1,53 @@
+"""Small-memory summaries for heavy hitters, computed per task and merged.
+
+The heavy-hitter summary follows Misra and Gries ("Finding repeated elements",
+1982) in its mergeable form (Agarwal et al., "Mergeable summaries", 2012): each
+task keeps at most ``k`` counters; merging adds counters and then subtracts the
+(k+1)-th largest from all, dropping those at or below zero. Every estimate is an
+undercount by at most ``n / (k + 1)`` for ``n`` counted items, whatever the skew.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SUMMARY_SCHEMA = "item string, count long, kind string"
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _partition_summaries(k: int):
+    def summarize(batches):
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            items = pdf["item"].dropna()
+            seen += len(items)
+            batch = items.value_counts()
+            counters = _shrink(counters.add(batch, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": counters.index.astype(str), "count": counters.values.astype("int64"), "kind": "item"})
+        total = pd.DataFrame({"item": [None], "count": [seen], "kind": ["total"]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(items: DataFrame, column: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """(estimates, total): per-item undercount estimates (error <= n/(k+1)) and the item count n.
+
+    Each task summarizes its rows in ``k`` counters; the summaries (at most ``k``
+    rows per task) are merged by a sum per item, so memory per task is O(k).
+    """
+    summaries = items.select(F.col(column).alias("item")).mapInPandas(_partition_summaries(k), _SUMMARY_SCHEMA)
+    estimates = summaries.where(F.col("kind") == "item").groupBy("item").agg(F.sum("count").alias("estimate"))
+    total = summaries.where(F.col("kind") == "total").agg(F.sum("count").alias("n"))
+    return estimates, total
