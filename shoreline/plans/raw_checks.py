@@ -14,7 +14,7 @@ from shoreline.functions.cleaning import cast_to_schema as cast_columns
 from shoreline.functions.cleaning import clean_columns, trim_blanks
 from shoreline.functions.ordering import pick_greatest
 from shoreline.operators import quality
-from shoreline.plans.sql_rules import clean_sql, trim_sql, typed_select_sql
+from shoreline.plans.sql_rules import clean_sql, text_sql, trim_sql, typed_select_sql
 from shoreline.sources.landing import read_table
 from shoreline.spec import ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -176,6 +176,11 @@ def deduplicate(spark: SparkSession, tables: str) -> DataFrame:
     return pick_greatest(items, ["id"], [], RAW_ITEM_COLUMNS, RAW_ITEM_COLUMNS).select(*RAW_ITEM_COLUMNS)
 
 
+DEDUPLICATE_SQL = f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT {', '.join(RAW_ITEM_COLUMNS)}, row_number() OVER (PARTITION BY id ORDER BY {text_sql(RAW_ITEM_COLUMNS)}) AS rn
+  FROM order_item_drops) WHERE rn = 1"""
+
+
 def exact_duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Per order-item file with exactly repeated lines: rows, distinct rows, extra copies."""
     return quality.exact_copies_per_file(read_table(spark, tables, "order_item_drops").select(*RAW_ITEM_COLUMNS))

@@ -18,6 +18,7 @@ CASES = [
     (rc.foreign_key_check, rc.FOREIGN_KEY_CHECK_SQL),
     (rc.exact_duplicate_lines, rc.EXACT_DUPLICATE_LINES_SQL),
     (rc.cast_to_schema, rc.CAST_TO_SCHEMA_SQL),
+    (rc.deduplicate, rc.DEDUPLICATE_SQL),
     (rc.preview, rc.PREVIEW_SQL),
     (rc.preview_tail, rc.PREVIEW_TAIL_SQL),
 ]
