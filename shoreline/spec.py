@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 _TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
+    "bigint": T.LongType(),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(),
+    "timestamp": T.TimestampType(),
 }
 
 
