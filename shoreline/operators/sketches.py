@@ -16,24 +16,24 @@ from pyspark.sql import functions as F
 _SUMMARY_SCHEMA = "item string, count long, kind string"
 
 
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def _partition_summaries(k: int):
+    """Per-task summarizer; self-contained so executors need only pandas to run it."""
+
     def summarize(batches):
+        def shrink(counts: pd.Series) -> pd.Series:
+            # Keep at most k counters: subtract the (k+1)-th largest count from all.
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
+
         counters = pd.Series(dtype="int64")
         seen = 0
         for pdf in batches:
             items = pdf["item"].dropna()
             seen += len(items)
-            batch = items.value_counts()
-            counters = _shrink(counters.add(batch, fill_value=0).astype("int64"), k)
+            counters = shrink(counters.add(items.value_counts(), fill_value=0).astype("int64"))
         out = pd.DataFrame({"item": counters.index.astype(str), "count": counters.values.astype("int64"), "kind": "item"})
         total = pd.DataFrame({"item": [None], "count": [seen], "kind": ["total"]})
         yield pd.concat([out, total], ignore_index=True)
