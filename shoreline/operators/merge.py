@@ -99,8 +99,7 @@ def upsert_table(
     touched = src.select(part).union(matched.select(part)).distinct()
     old_rows = target.join(touched.select(F.col(part).alias("_p")), target[part].eqNullSafe(F.col("_p")), "left_semi")
     new_rows = merge_upsert(old_rows, src, spec.keys, check_unique=False)
+    # Touched partition values number at most the table's partitions.
     touched_values = [r[0] for r in touched.collect()]
-    kept_values = {r[0] for r in new_rows.select(part).distinct().collect()}
-    emptied = [v for v in touched_values if v not in kept_values]
-    replace_partitions(spark, new_rows, path, spec, emptied)
+    replace_partitions(spark, new_rows, path, spec, touched_values)
     return spec

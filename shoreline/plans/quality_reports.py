@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoreline.functions.cleaning import trim_blanks
 from shoreline.functions.timing import wall_seconds
 from shoreline.operators.quarantine import with_reasons
+from shoreline.operators.sequence import previous_in_order
 from shoreline.operators.sketches import heavy_hitters
 from shoreline.plans.current import CURRENT_ORDERS_CTE, current_orders, typed_drops
 from shoreline.plans.raw_checks import RAW_ORDER_COLUMNS
@@ -185,13 +186,18 @@ FROM (SELECT regexp_replace(product_id, '^[ \\t]+|[ \\t]+$', '', 'g') AS v FROM
 
 
 def prior_order_gap_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Order lines whose sent days-since-prior-order differs from the user's actual gap (capped at 30)."""
+    """Order lines whose sent days-since-prior-order differs from the user's actual gap (capped at 30).
+
+    Each order's previous order of the same user comes from a range-partitioned
+    lag, so a user with a very large share of all orders is spread over many tasks.
+    """
     orders = current_orders(spark, tables).where(F.col("user_id").isNotNull() & F.col("order_timestamp").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("order_timestamp", "order_id")
-    secs = wall_seconds(F.col("order_timestamp"))
-    gaps = orders.select(
+    secs = orders.select("order_id", "user_id", "order_timestamp", wall_seconds(F.col("order_timestamp")).alias("_secs"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = previous_in_order(secs, "user_id", ["order_timestamp", "order_id"], ["_secs"], parts)
+    gaps = ordered.select(
         F.col("order_id").alias("_oid"),
-        F.least(F.floor((secs - F.lag(secs).over(w)) / 86400.0), F.lit(30)).cast("int").alias("computed"),
+        F.least(F.floor((F.col("_secs") - F.col("prev__secs")) / 86400.0), F.lit(30)).cast("int").alias("computed"),
     )
     items = typed_drops(spark, tables, ORDER_ITEMS).where(F.col("order_id").isNotNull())
     joined = items.join(gaps, items["order_id"] == gaps["_oid"])

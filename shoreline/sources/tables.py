@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,15 @@ def replace_partitions(
     df: DataFrame,
     path: str,
     spec: TableSpec,
-    emptied: Sequence[object] = (),
+    touched: Sequence[object] = (),
 ) -> None:
-    """Rewrite only the partitions present in ``df``; empty the partitions listed in ``emptied``.
+    """Rewrite the partitions present in ``df``; empty those in ``touched`` that ``df`` leaves without rows.
 
-    ``df`` is staged first (kept until the replace completes) so that it may read the
-    target itself. Partitions with rows are swapped in by dynamic partition
-    overwrite; each emptied partition is overwritten with no rows through a
-    temporary catalog entry over the folder, which removes its files.
+    ``df`` is computed once and staged (kept until the replace completes), so it may
+    read the target itself. Partitions with rows are swapped in by dynamic partition
+    overwrite; each touched partition absent from the staged output is overwritten
+    with no rows through a temporary catalog entry over the folder, which removes
+    its files. Staged partitions are found from the staged folder names, not a scan.
     """
     part = spec.partition_by
     staged = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
@@ -95,11 +97,32 @@ def replace_partitions(
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
     )
+    present = _staged_values(spark, staged, spec)
+    emptied = [v for v in touched if _partition_text(v, spec) not in present]
     if emptied:
         _empty_partitions(spark, path, spec, emptied)
     _remove_own_folder(spark, staged)
 
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_text(value: object, spec: TableSpec) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def _staged_values(spark: SparkSession, staged: str, spec: TableSpec) -> set[str]:
+    """Partition values present in a staged folder, read from its ``col=value`` sub-folder names."""
+    jpath, fs = _hadoop_path(spark, staged)
+    prefix = f"{spec.partition_by}="
+    out = set()
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.add(unquote(name[len(prefix):]))
+    return out
+
+
 def _sql_literal(value: object, type_name: str) -> str:
     if value is None:
         return "NULL"
