@@ -29,7 +29,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_blanks(c: str | Column) -> Column:
     """Strip ASCII spaces and tabs at both ends (not other whitespace)."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(_col(c), F.lit(" \t"))
 
 
 def clean_text(c: str | Column) -> Column:
@@ -40,7 +40,7 @@ def clean_text(c: str | Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """Sign and digits, optionally '.' and zeros ('7.0' is 7); else null."""
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    whole = F.substring_index(text, ".", 1)
     return F.when(text.rlike(INT_PATTERN), whole.try_cast("int"))
 
 
@@ -61,13 +61,18 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """'yyyy-MM-dd HH:mm[:ss]' with ' ' or 'T', a real calendar time; else null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i).try_cast("int")
+    """'yyyy-MM-dd HH:mm[:ss]' with ' ' or 'T', a real calendar time; else null.
 
-    seconds = F.coalesce(part(7), F.lit(0))
-    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds)
-    return F.when(text.rlike(TIMESTAMP_PATTERN) & (seconds < 60), made)
+    Once the shape matches, every field sits at a fixed position, so fields are cut
+    with ``substring`` instead of one regular expression per field.
+    """
+    def part(pos: int) -> Column:
+        return F.substring(text, pos, 2).cast("int")
+
+    seconds = F.when(F.length(text) == 19, part(18)).otherwise(F.lit(0))
+    year = F.substring(text, 1, 4).cast("int")
+    made = F.try_make_timestamp_ntz(year, part(6), part(9), part(12), part(15), seconds)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), F.when(seconds < 60, made))
 
 
 _PARSERS = {

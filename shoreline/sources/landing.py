@@ -14,8 +14,30 @@ from shoreline.spec import SPECS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one stored Parquet table ``<folder>/<name>.parquet``.
+
+    A table stored as fewer splittable pieces than the session can run at once
+    (one small file with one row group, say) would leave the per-row cleaning that
+    follows in a few tasks; such a table is spread round-robin over the session's
+    parallelism. A large table already scans in many tasks and is left as read.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if _stored_bytes(spark, path) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables smaller than this on storage are not worth a shuffle to spread them.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(jpath).getLength()
 
 
 def drop_of(path: Column) -> Column:

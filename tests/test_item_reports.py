@@ -15,6 +15,7 @@ CASES = [
     (ir.reorder_rate_by_product, ir.REORDER_RATE_BY_PRODUCT_SQL),
     (ir.cart_sequence_check, ir.CART_SEQUENCE_CHECK_SQL),
     (ir.items_before_order, ir.ITEMS_BEFORE_ORDER_SQL),
+    (ir.orders_without_lines, ir.ORDERS_WITHOUT_LINES_SQL),
 ]
 
 
