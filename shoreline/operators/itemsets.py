@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoreline.session import checkpoint_root
+
 
 def min_support_count(baskets: int, share_per_mille: int, floor: int = 2) -> int:
     """Smallest whole support meeting ``share_per_mille``/1000 of ``baskets`` (exact), at least ``floor``."""
@@ -67,6 +69,7 @@ def frequent_itemsets(basket_items: DataFrame, min_count: int, max_size: int | N
     checkpointed (written to the session's checkpoint folder) so the next level
     starts from stored rows instead of recomputing all earlier levels.
     """
+    checkpoint_root(basket_items.sparkSession)
     pairs = basket_items.select("basket", "item").distinct().checkpoint()
     lines = pairs.count()
     level = (

@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.session import checkpoint_root
 from shoreline.sources.tables import read_stored, replace_partitions
 from shoreline.spec import TableSpec
 
@@ -74,7 +75,12 @@ def merge_upsert(
 
 
 def upsert_table(
-    spark: SparkSession, path: str, source: DataFrame, spec: TableSpec, evolve: bool = False
+    spark: SparkSession,
+    path: str,
+    source: DataFrame,
+    spec: TableSpec,
+    evolve: bool = False,
+    prepared: bool = False,
 ) -> TableSpec:
     """Upsert ``source`` into the stored table at ``path``, rewriting only touched partitions.
 
@@ -83,9 +89,16 @@ def upsert_table(
     They are recomputed as a merge, staged, swapped in, and any left without rows
     are emptied, so the stored table equals the merge result with no stale copy.
     Returns the table's spec after the merge (wider when ``evolve`` added columns).
+    ``prepared`` says the source is already materialized with unique keys, so it is
+    neither checkpointed again nor checked.
     """
     part = spec.partition_by
-    require_unique_keys(source, spec.keys)
+    # The source feeds the key check, the touched partitions and the merge: compute
+    # it once and cut its lineage (a reliable checkpoint in the shared folder).
+    if not prepared:
+        checkpoint_root(spark)
+        source = source.checkpoint()
+        require_unique_keys(source, spec.keys)
     target = read_stored(spark, path, spec)
     cols = merged_columns(target, source, evolve)
     if len(cols) > len(spec.names):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoreline.operators.itemsets import frequent_itemsets as find_itemsets
 from shoreline.operators.itemsets import min_support_count
 from shoreline.plans.current import CURRENT_ITEMS_CTE, current_items
+from shoreline.session import checkpoint_root
 
 # Minimum supports, in baskets per thousand non-empty baskets.
 PAIR_SUPPORT_PER_MILLE = 5
@@ -22,6 +23,7 @@ def basket_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:
     """Every product set bought together in at least 0.3% of non-empty baskets (and 2), of any size."""
+    checkpoint_root(spark)
     baskets = basket_items(spark, tables).checkpoint()
     n = baskets.select("basket").distinct().count()
     return find_itemsets(baskets, min_support_count(n, ITEMSET_SUPPORT_PER_MILLE))
@@ -29,6 +31,7 @@ def frequent_itemsets(spark: SparkSession, tables: str) -> DataFrame:
 
 def frequent_product_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Product pairs bought together in at least 0.5% of non-empty baskets (and 2), with confidence."""
+    checkpoint_root(spark)
     baskets = basket_items(spark, tables).checkpoint()
     n = baskets.select("basket").distinct().count()
     sets = find_itemsets(baskets, min_support_count(n, PAIR_SUPPORT_PER_MILLE), max_size=2)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.plans.current import current_items, current_orders
+from shoreline.session import checkpoint_root
 
 # Timeline split by line date: features of training lines come from lines up to the
 # HISTORY_SHARE quantile, training lines run to the TRAIN_SHARE quantile, and later
@@ -78,7 +79,10 @@ def reorder_prediction(spark: SparkSession, tables: str) -> DataFrame:
         schema = "user_id string, product_id string, order_id string, id string, label double, probability double, prediction double"
         return spark.createDataFrame([], schema)
     first, second = cuts
-    train = reorder_features(lines.where((day > first) & (day <= second)), lines.where(day <= first))
+    checkpoint_root(spark)
+    # Training iterates over its rows many times: features are computed once and
+    # their lineage cut (a reliable checkpoint), not recomputed per iteration.
+    train = reorder_features(lines.where((day > first) & (day <= second)), lines.where(day <= first)).checkpoint()
     test = reorder_features(lines.where(day > second), lines.where(day <= second))
     model = Pipeline(
         stages=[

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +48,14 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
-    root = path.rstrip("/")
-    return any(f.startswith(root + "/") or f.startswith("file:" + root + "/") for f in df.inputFiles())
+    """Whether any input file of ``df`` lies below ``path`` (URIs compared by host and path)."""
+    root = urlparse(path)
+    prefix = root.path.rstrip("/") + "/"
+    for name in df.inputFiles():
+        found = urlparse(name)
+        if found.path.startswith(prefix) and (not root.netloc or found.netloc == root.netloc):
+            return True
+    return False
 
 
 def _writer(df: DataFrame, partition_by: str | None):

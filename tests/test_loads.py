@@ -42,7 +42,7 @@ def test_overwrite_drops_missing_partition_and_rewrites_from_itself(spark, tmp_p
     ).select(*ORDERS.names[:-1], F.to_date("d").alias("date"))
     write_table(spark, rows, path, "date")
     assert read_stored(spark, path, ORDERS).count() == 3
-    write_table(spark, rows.where(F.col("date") != F.lit("2025-04-02").cast("date")), path, "date")
+    write_table(spark, rows.where(~F.col("date").eqNullSafe(F.lit("2025-04-02").cast("date"))), path, "date")
     got = read_stored(spark, path, ORDERS)
     assert {r.order_id for r in got.collect()} == {"a", "c"}
     assert not os.path.exists(os.path.join(path, "date=2025-04-02"))
