@@ -50,6 +50,29 @@ def with_landing_time(rows: DataFrame, listing: DataFrame, path_col: str = "sour
     )
 
 
+def winner_struct(order: Sequence[Column], text_columns: Sequence[str], extra: Sequence[str] = ()) -> Column:
+    """The struct whose ``max`` picks the winning row: order values, then ``text_columns`` as text.
+
+    Text is both the tie-break and the payload: every supported type (strings,
+    numbers, booleans, dates, timestamps) comes back exactly from its text form, so
+    no column travels through the shuffle twice. ``extra`` columns that are not
+    compared ride along at the end.
+    """
+    parts = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    parts.append(text_order(text_columns).alias("_text"))
+    if extra:
+        parts.append(F.struct(*[F.col(c) for c in extra]).alias("_extra"))
+    return F.struct(*parts)
+
+
+def winner_columns(df: DataFrame, best: str, text_columns: Sequence[str], extra: Sequence[str] = ()) -> list[Column]:
+    """Columns of the winning row held in struct column ``best``, cast back to their types."""
+    types = dict(df.dtypes)
+    cols = [F.col(best).getField("_text").getField(f"_t_{c}").cast(types[c]).alias(c) for c in text_columns]
+    cols += [F.col(best).getField("_extra").getField(c).alias(c) for c in extra]
+    return cols
+
+
 def pick_greatest(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,10 +87,8 @@ def pick_greatest(
     Output columns: ``keys`` then ``keep`` (key columns are not repeated).
     """
     carried = [c for c in keep if c not in keys]
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        text_order(text_columns).alias("_text"),
-        F.struct(*[F.col(c) for c in carried]).alias("_row"),
-    )
-    best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*keys, *[F.col("_best._row").getField(c).alias(c) for c in carried])
+    shown = [c for c in text_columns if c not in keys]
+    extra = [c for c in carried if c not in text_columns]
+    best = df.groupBy(*keys).agg(F.max(winner_struct(order, shown, extra)).alias("_best"))
+    cols = dict(zip(shown + extra, winner_columns(df, "_best", shown, extra)))
+    return best.select(*keys, *[cols[c] for c in carried])

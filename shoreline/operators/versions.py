@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.functions.ordering import file_order, pick_greatest, with_landing_time
+from shoreline.functions.ordering import file_order, pick_greatest, winner_columns, winner_struct, with_landing_time
 from shoreline.spec import TableSpec
 
 
@@ -48,17 +48,15 @@ def current_versions(
     carrying the key).
     """
     rows = with_landing_time(keyed_rows(typed_rows, spec), listing)
-    ranked = F.struct(
-        file_order(F.col("_modified_at"), F.col("source_file")).alias("_file"),
-        F.struct(*[F.col(c).cast("string").alias(f"_t_{c}") for c in spec.names]).alias("_text"),
-        F.struct(F.col("source_file"), *[F.col(c) for c in spec.names]).alias("_row"),
-    )
+    shown = [c for c in spec.names if c not in spec.keys]
+    ranked = winner_struct([file_order(F.col("_modified_at"), F.col("source_file"))], shown)
     aggs = [F.max(ranked).alias("_best")]
     if with_versions:
         aggs.append(F.count_distinct("source_file").alias("versions"))
     best = rows.groupBy(*spec.keys).agg(*aggs)
-    cols = [F.col("_best._row.source_file").alias("source_file")]
-    cols += [F.col(f"_best._row.{c}").alias(c) for c in spec.names]
+    values = dict(zip(shown, winner_columns(rows, "_best", shown)))
+    cols = [F.col("_best._o0.path").alias("source_file")]
+    cols += [F.col(c) if c in spec.keys else values[c] for c in spec.names]
     if with_versions:
         cols.append(F.col("versions"))
     return best.select(*cols)

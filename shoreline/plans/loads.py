@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import cast_to_schema
-from shoreline.functions.ordering import text_order
+from shoreline.functions.ordering import winner_columns, winner_struct
 from shoreline.operators.merge import upsert_table
 from shoreline.operators.versions import keyed_rows
 from shoreline.plans.sql_rules import text_sql, trim_sql, typed_select_sql
@@ -57,13 +57,10 @@ def fold_batches(typed_rows: DataFrame, batch_order: DataFrame, spec: TableSpec)
     columns as text is the one kept by deduplication.
     """
     rows = keyed_rows(typed_rows, spec).join(batch_order, F.col("source_file") == F.col("path"))
-    ranked = F.struct(
-        F.col("_order").alias("_o"),
-        text_order(spec.names).alias("_text"),
-        F.struct(*[F.col(c) for c in spec.names]).alias("_row"),
-    )
-    best = rows.groupBy(*spec.keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in spec.names])
+    shown = [c for c in spec.names if c not in spec.keys]
+    best = rows.groupBy(*spec.keys).agg(F.max(winner_struct([F.col("_order")], shown)).alias("_best"))
+    values = dict(zip(shown, winner_columns(rows, "_best", shown)))
+    return best.select(*[F.col(c) if c in spec.keys else values[c] for c in spec.names])
 
 
 def landing_order(verdicts: DataFrame) -> DataFrame:
