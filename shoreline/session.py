@@ -14,8 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC wall time, adaptive execution with
-# skew-join splitting and partition coalescing, and Arrow for the few pandas steps.
+# skew-join splitting and partition coalescing, Arrow for the few pandas steps,
+# and no web UI (batch jobs serve no pages).
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
