@@ -31,8 +31,9 @@ def kind_of(workbook: Column) -> Column:
 def align_sheets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Data rows placed under their sheet's header names: ``workbook``, ``sheet``, ``row_no``, ``columns``.
 
-    A name the sheet lacks gives null; cells beyond the header are ignored; rows
-    whose cells are all null are dropped; header-only sheets give no rows.
+    A name the sheet lacks gives null, as does a cell past the end of a short row;
+    cells beyond the header are ignored; rows whose cells are all null are dropped;
+    header-only sheets give no rows.
     """
     headers = rows.where(F.col("row_no") == 0).select(
         F.col("workbook").alias("_wb"), F.col("sheet").alias("_sh"), F.col("cells").alias("_names")
@@ -40,7 +41,7 @@ def align_sheets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     data = rows.where((F.col("row_no") >= 1) & F.exists("cells", lambda c: c.isNotNull()))
     joined = data.join(headers, (data["workbook"] == headers["_wb"]) & (data["sheet"] == headers["_sh"]))
     picked = [
-        F.when(F.array_position("_names", c) > 0, F.element_at("cells", F.array_position("_names", c).cast("int"))).alias(c)
+        F.when(F.array_position("_names", c) > 0, F.try_element_at("cells", F.array_position("_names", c).cast("int"))).alias(c)
         for c in columns
     ]
     return joined.select("workbook", "sheet", F.col("row_no").cast("int").alias("row_no"), *picked)
