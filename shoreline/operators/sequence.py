@@ -39,9 +39,11 @@ def previous_in_order(
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
     )
     lasts = local.where("_last").select(
-        (F.col("_slice") + 1).alias("_slice"), F.col(group), *[F.col(v).alias(f"_tail_{v}") for v in values]
+        (F.col("_slice") + 1).alias("_next_slice"), F.col(group).alias("_tail_group"), *[F.col(v).alias(f"_tail_{v}") for v in values]
     )
-    joined = local.join(lasts, ["_slice", group], "left")
+    # Null-safe on the group: rows with a null group form one group too.
+    link = (F.col("_slice") == F.col("_next_slice")) & F.col(group).eqNullSafe(F.col("_tail_group"))
+    joined = local.join(lasts, link, "left")
     out = joined.select(
         *df.columns,
         *[F.when(F.col("_first"), F.col(f"_tail_{v}")).otherwise(F.col(f"prev_{v}")).alias(f"prev_{v}") for v in values],

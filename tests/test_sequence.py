@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,3 +19,19 @@ def test_equals_window_lag_with_a_hot_group(spark, partitions):
     got = previous_in_order(df, "g", ["t"], ["v"], partitions)
     want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("t")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(
+        st.tuples(st.one_of(st.none(), st.sampled_from(["u1", "u2", "u3"])), st.integers(0, 50), st.floats(-5, 5)),
+        max_size=40,
+        unique_by=lambda r: (r[0], r[1]),
+    ),
+    partitions=st.integers(1, 9),
+)
+def test_equals_window_lag_on_generated_rows(spark, rows, partitions):
+    df = spark.createDataFrame(rows, "g string, t int, v double")
+    got = previous_in_order(df, "g", ["t"], ["v"], partitions)
+    want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("g").orderBy("t")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
