@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _RUN = re.compile(r"\s\s|\0")
-#: Segments that a worker remembers at most (about 150 MB); further ones are encoded again when they return.
-MEMO_ENTRIES = 600_000
+#: Segments that a worker remembers at most (about 300 MB); further ones are encoded again when they return.
+MEMO_ENTRIES = 1_500_000
 #: Bytes of text whose unknown segments are encoded together.
 BATCH_BYTES = 4_000_000
 
