@@ -11,16 +11,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import Any
 
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _RUN = re.compile(r"\s\s|\0")
-#: Segments that a worker remembers at most (about 300 MB); further ones are encoded again when they return.
-MEMO_ENTRIES = 1_500_000
+#: Segments that a worker remembers at most (about 100 MB); further ones are encoded again when they return.
+MEMO_ENTRIES = 500_000
 #: Bytes of text whose unknown segments are encoded together.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 @lru_cache(maxsize=2)
@@ -75,7 +76,7 @@ class SegmentMemo:
         """For each text, what its segments stand for, in order."""
         known = self.known
         cut = [self.segments(text) for text in texts]
-        fresh = list({s for segments in cut for s in segments if s not in known})
+        fresh = list(set(chain.from_iterable(cut)).difference(known))
         known.update(zip(fresh, self.encode(fresh), strict=True))
         for segments in cut:
             yield map(known.__getitem__, segments)
