@@ -127,7 +127,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         _, memo = load_encoder(definition.value)
-        texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+        texts = batch.column(batch.schema.get_field_index(text))
         rows = [b"".join(x) for group in balanced(texts) for x in memo.lookup(group)]
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
         return {"token_ids": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))}

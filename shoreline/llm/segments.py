@@ -8,12 +8,14 @@ than texts do: each worker encodes a segment once and looks it up from then on.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from typing import Any
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -22,11 +24,17 @@ _RUN = re.compile(r"\s\s|\0")
 MEMO_ENTRIES = 500_000
 #: Bytes of text whose unknown segments are encoded together.
 BATCH_BYTES = 2_000_000
+#: Segments that one call encodes; the library's results are far larger than the ids in them.
+ENCODED_AT_ONCE = 4_000
 
 
 @lru_cache(maxsize=2)
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a definition file's text, without truncation or padding."""
+    """The tokenizer of a definition file's text, without truncation or padding.
+
+    It works on one thread: Spark runs as many tasks as there are cores.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -40,12 +48,12 @@ def split_segments(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
-def balanced(texts: list[str | None], most: int = BATCH_BYTES) -> Iterator[list[str]]:
+def balanced(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[list[str]]:
     """Consecutive texts in batches of about ``most`` characters; nulls are empty texts."""
     batch: list[str] = []
     size = 0
-    for text in texts:
-        text = text or ""
+    for value in texts:
+        text = value.as_py() or ""
         if batch and size + len(text) > most:
             yield batch
             batch, size = [], 0
@@ -77,7 +85,8 @@ class SegmentMemo:
         known = self.known
         cut = [self.segments(text) for text in texts]
         fresh = list(set(chain.from_iterable(cut)).difference(known))
-        known.update(zip(fresh, self.encode(fresh), strict=True))
+        for some in batched(fresh, ENCODED_AT_ONCE):
+            known.update(zip(some, self.encode(list(some)), strict=True))
         for segments in cut:
             yield map(known.__getitem__, segments)
         if len(known) > self.entries:

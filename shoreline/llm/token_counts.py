@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
     def lengths(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         memo = _lengths(definition.value)
-        texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+        texts = batch.column(batch.schema.get_field_index(text))
         return {"n_tokens": pa.array([sum(x) for group in balanced(texts) for x in memo.lookup(group)], pa.int64())}
 
     return with_arrow_columns(docs, "n_tokens long", lengths)

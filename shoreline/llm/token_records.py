@@ -93,7 +93,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         with store.open_output_stream(draft) as out:
             for batch in batches:
                 keys, index = batch.column(0).to_pylist(), []
-                texts = (ids for group in balanced(batch.column(1).to_pylist()) for ids in memo.lookup(group))
+                texts = (ids for group in balanced(batch.column(1)) for ids in memo.lookup(group))
                 for k, segments in zip(keys, texts, strict=True):
                     record = frame(k, ids := b"".join((*segments, end)))
                     out.write(record)
