@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _RUN = re.compile(r"\s\s|\0")
-#: Segments that a worker remembers at most (about 100 MB); further ones are encoded again when they return.
-MEMO_ENTRIES = 500_000
+#: Segments that a worker remembers at most (about 80 MB); further ones are encoded again when they return.
+MEMO_ENTRIES = 400_000
 #: Bytes of text whose unknown segments are encoded together.
 BATCH_BYTES = 2_000_000
 #: Segments that one call encodes; the library's results are far larger than the ids in them.

@@ -29,13 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm.arrow import with_arrow_columns
 from shoreline.llm.segments import SegmentMemo, balanced, load_tokenizer
 from shoreline.session import work_folder
 
 INDEX_SCHEMA = "file string, offset long, key long, n_tokens int, start_in_file long, id_bytes int"
 _ARROW_INDEX = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("key", pa.int64()), ("n_tokens", pa.int32()), ("start_in_file", pa.int64()), ("id_bytes", pa.int32())])
-_ARROW_RECORDS = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("key", pa.int64()), ("token_ids", pa.list_(pa.int32()))])
+_ARROW_RECORDS = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("key", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("ids_crc32", pa.int64())])
 
 
 def masked_checksum(data: bytes) -> int:
@@ -110,8 +109,10 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
 
 
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
-    """The records that ``index`` lists, in any order: file, offset, key and token_ids.
+    """The records that ``index`` lists, in any order: file, offset, key, token_ids and ids_crc32.
 
+    ``ids_crc32`` is the checksum of the ids as 32-bit little-endian integers, whatever their
+    width in the file.
     Each run of index rows of one file opens it once and reads at their offsets. A record
     that fails its checksum ends the job.
     """
@@ -130,15 +131,10 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
                     keys.append(k)
                     ids.append(np.frombuffer(raw, f"<u{width}").astype(np.int32))
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(keys, pa.int64()), lists], schema=_ARROW_RECORDS)
+                checksums = pa.array([zlib.crc32(x.astype("<u4")) for x in ids], pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(keys, pa.int64()), lists, checksums], schema=_ARROW_RECORDS)
 
-    return index.select("file", "offset", "id_bytes").mapInArrow(read, "file string, offset long, key long, token_ids array<int>")
-
-
-def _checksums(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    lists = batch.column(batch.schema.get_field_index("token_ids"))
-    at, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
-    return {"ids_crc32": pa.array([zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(at, at[1:])], pa.int64())}
+    return index.select("file", "offset", "id_bytes").mapInArrow(read, "file string, offset long, key long, token_ids array<int>, ids_crc32 long")
 
 
 def document_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,7 +148,7 @@ def document_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     # One row per file: where each file's ids start in the whole sequence.
     totals = sorted(index.groupBy("file").agg(F.sum("n_tokens").alias("n")).collect())
     starts = spark.createDataFrame([(t.file, sum(x.n for x in totals[:i])) for i, t in enumerate(totals)], "file string, file_start long")
-    read = with_arrow_columns(read_token_records(index, folder), "ids_crc32 long", _checksums)
+    read = read_token_records(index, folder)
     at = index.select("file", "offset", "start_in_file").join(F.broadcast(starts), "file")
     return read.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("token_ids").join(at, ["file", "offset"]).select(
         F.col("key").alias("doc_id"), (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32"
