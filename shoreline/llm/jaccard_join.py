@@ -134,7 +134,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         values = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
         return {"hashes": pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), values)}
 
-    placed = with_arrow_columns(texts.join(members.select("key", "node"), "key"), "hashes array<long>", hashed).select("node", "hashes")
+    # Members grow with the corpus, so this join is by sorting at every size.
+    placed = with_arrow_columns(texts.join(members.select("key", "node").hint("merge"), "key"), "hashes array<long>", hashed).select("node", "hashes")
     placed = placed.dropDuplicates(["node"]).join(regions.select("node", "region"), "node").select("region", "node", "hashes")
     ordered = placed.repartition("region").sortWithinPartitions("region", "node")
     linked = components(ordered.mapInArrow(lambda batches: _spanning_links(batches, percent), "a long, b long"))
