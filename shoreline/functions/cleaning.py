@@ -14,11 +14,11 @@ from shoreline.spec import TableSpec
 # Texts that mean "no value" after trimming, compared case-insensitively.
 NULL_WORDS = ("", "NULL", "N/A")
 
-# Shapes a value must have before it is converted.
-INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+# Shapes a value must have before it is converted. `\z` is the text's very end; `$` would allow a line break after it.
+INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
+DOUBLE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
 TRUE_WORDS = ("true", "1")
 FALSE_WORDS = ("false", "0")
 

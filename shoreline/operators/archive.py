@@ -9,6 +9,7 @@ each run adds one partition and source files stay where they are.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,16 +36,20 @@ def manifest(listing: DataFrame, stamp: str, landing_root: str = "landing/", arc
     )
 
 
-def archive_rows(files: DataFrame, rows: DataFrame, stamp: str, table_path: str) -> None:
-    """Append the raw rows of archived files to the archive table, partitioned by stamp.
+def archive_rows(files: DataFrame, tables: list[DataFrame], stamp: str, table_path: str) -> None:
+    """Append archived files with their raw rows to the archive table, partitioned by stamp.
 
-    ``files`` is a manifest (``source_path``, ``archive_path``); ``rows`` holds raw
-    rows with ``source_file``. Each row is kept as its JSON text with its paths.
+    ``files`` is a manifest (``source_path``, ``archive_path``, ``size_bytes``); ``tables``
+    hold raw rows with ``source_file``. Each row is kept as its JSON text. A file without
+    rows, an empty or stray one, has an entry with a null row.
     """
-    values = [c for c in rows.columns if c != "source_file"]
-    line = F.to_json(F.struct(*[F.col(c) for c in values]), {"ignoreNullFields": "false"})
-    copied = rows.join(files, rows["source_file"] == files["source_path"]).select(
-        "source_path", "archive_path", line.alias("row_json"), F.lit(stamp).alias("archived_at")
+    lines = [
+        t.select("source_file", F.to_json(F.struct(*[c for c in t.columns if c != "source_file"]), {"ignoreNullFields": "false"}).alias("row_json"))
+        for t in tables
+    ]
+    rows = reduce(DataFrame.union, lines)
+    copied = files.join(rows, files["source_path"] == rows["source_file"], "left").select(
+        "source_path", "archive_path", "size_bytes", "row_json", F.lit(stamp).alias("archived_at")
     )
     copied.write.mode("append").partitionBy("archived_at").parquet(table_path)
 

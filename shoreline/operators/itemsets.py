@@ -1,15 +1,14 @@
 """Frequent itemsets found level by level (Apriori: Agrawal and Srikant, VLDB 1994).
 
-Input is one row per (basket, item). Level k joins frequent (k-1)-sets sharing
-their first k-2 items into candidates, keeps candidates whose every (k-1)-subset
-is frequent, and counts a candidate's support by joining its items to the
-(basket, item) rows and keeping baskets that hold all k of them. Baskets are
-never gathered into arrays and no basket emits all of its pairs: the work per
-level is an equi-join of the (small) candidate table with the basket rows.
+Input is one row per (basket, item). Only frequent items stay, and each level extends the
+frequent sets that a basket holds by its greater items: a set can only be frequent if the
+set without its last item is. The work per level is an equi-join on the basket.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,74 +20,28 @@ def min_support_count(baskets: int, share_per_mille: int, floor: int = 2) -> int
     return max((share_per_mille * baskets + 999) // 1000, floor)
 
 
-def _pair_candidates(singles: DataFrame, min_count: int, lines: int) -> DataFrame:
-    """Pairs of frequent items, each item with every greater one.
-
-    Frequent single items number at most ``lines / min_count`` (each needs
-    ``min_count`` of the counted lines), a bound set by the support threshold, so
-    their sorted list is small enough to pass to every task as a literal.
-    """
-    items = sorted(r[0] for r in singles.select(F.col("items")[0]).collect())
-    if len(items) > max(lines // max(min_count, 1), 1):
-        raise ValueError("frequent items exceed their support bound")
-    every = F.array(*[F.lit(i) for i in items]) if items else F.array().cast("array<string>")
-    firsts = singles.select(F.col("items")[0].alias("_a"))
-    pairs = firsts.select("_a", F.explode(F.filter(every, lambda x: x > F.col("_a"))).alias("_b"))
-    return pairs.select(F.array("_a", "_b").alias("items"))
-
-
-def _candidates(prev: DataFrame, k: int) -> DataFrame:
-    """k-item candidates (k >= 3) from frequent (k-1)-sets sharing their first k-2 items, pruned."""
-    a = prev.select(F.col("items").alias("_a"), F.slice("items", 1, k - 2).alias("_prefix"))
-    b = prev.select(F.col("items").alias("_b"), F.slice("items", 1, k - 2).alias("_prefix"))
-    joined = a.join(b, "_prefix").where(F.element_at("_a", k - 1) < F.element_at("_b", k - 1))
-    cands = joined.select(F.concat("_a", F.slice("_b", k - 1, 1)).alias("items"))
-    # Every (k-1)-subset (drop one position) must be frequent.
-    subsets = cands.select(
-        "items",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.filter("items", lambda _x, j: j != i - 1))
-        ).alias("_sub"),
-    )
-    found = subsets.join(prev.select(F.col("items").alias("_sub")), "_sub", "left_semi")
-    return found.groupBy("items").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == k).select("items")
-
-
-def _support(cands: DataFrame, basket_items: DataFrame, k: int, min_count: int) -> DataFrame:
-    """Support of each candidate: baskets holding all of its ``k`` items."""
-    cand_items = cands.select("items", F.explode("items").alias("item"))
-    hits = cand_items.join(basket_items, "item")
-    per_basket = hits.groupBy("items", "basket").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == k)
-    return per_basket.groupBy("items").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_count)
-
-
 def frequent_itemsets(basket_items: DataFrame, min_count: int, max_size: int | None = None) -> DataFrame:
     """All item sets held by at least ``min_count`` baskets: ``items`` (sorted), ``size``, ``support``.
 
-    ``basket_items`` has one row per distinct (``basket``, ``item``). Each level is
-    checkpointed (written to the session's checkpoint folder) so the next level
-    starts from stored rows instead of recomputing all earlier levels.
+    ``basket_items`` has one row per distinct (``basket``, ``item``). Only frequent items stay.
+    Each level then extends the frequent sets that a basket holds by its greater items, so rows
+    grow with the sets that really occur in baskets. Each level is checkpointed, and the next
+    one starts from stored rows.
     """
     checkpoint_root(basket_items.sparkSession)
-    pairs = basket_items.select("basket", "item").distinct().checkpoint()
-    lines = pairs.count()
-    level = (
-        pairs.groupBy("item")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .where(F.col("support") >= min_count)
-        .select(F.array("item").alias("items"), "support")
-    ).checkpoint()
-    levels = [level.withColumn("size", F.lit(1))]
-    k = 2
-    while (max_size is None or k <= max_size) and level.limit(1).count() > 0:
-        cands = _pair_candidates(level, min_count, lines) if k == 2 else _candidates(level, k)
-        nxt = _support(cands, pairs, k, min_count).checkpoint()
-        if nxt.limit(1).count() == 0:
+    held = basket_items.select("basket", "item").distinct().select("basket", "item", F.array("item").alias("items"))
+    levels, size, items = [], 1, None
+    while max_size is None or size <= max_size:
+        held = held.checkpoint()
+        level = held.groupBy("items").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_count).checkpoint()
+        if levels and level.isEmpty():
             break
-        levels.append(nxt.withColumn("size", F.lit(k)))
-        level = nxt
-        k += 1
-    out = levels[0]
-    for extra in levels[1:]:
-        out = out.unionByName(extra)
+        levels.append(level.withColumn("size", F.lit(size)))
+        kept = held.join(level.select("items"), "items", "left_semi")
+        if items is None:
+            items = kept.select("basket", F.col("item").alias("_next")).checkpoint()
+        longer = kept.join(items, "basket").where(F.col("_next") > F.col("item"))
+        held = longer.select("basket", F.col("_next").alias("item"), F.concat("items", F.array("_next")).alias("items"))
+        size += 1
+    out = reduce(DataFrame.unionByName, levels)
     return out.select("items", F.col("size").cast("int").alias("size"), F.col("support").cast("bigint").alias("support"))

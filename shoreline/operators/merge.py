@@ -109,10 +109,9 @@ def upsert_table(
         target = read_stored(spark, path, spec)
     src = source.select(*spec.names)
     matched = target.join(src.select(*spec.keys), list(spec.keys), "left_semi")
-    touched = src.select(part).union(matched.select(part)).distinct()
-    old_rows = target.join(touched.select(F.col(part).alias("_p")), target[part].eqNullSafe(F.col("_p")), "left_semi")
+    # Touched partition values number at most the table's partitions. As literals they prune the read.
+    touched_values = [r[0] for r in src.select(part).union(matched.select(part)).distinct().collect()]
+    old_rows = target.where(F.col(part).isin([v for v in touched_values if v is not None]) | (F.col(part).isNull() & F.lit(None in touched_values)))
     new_rows = merge_upsert(old_rows, src, spec.keys, check_unique=False)
-    # Touched partition values number at most the table's partitions.
-    touched_values = [r[0] for r in touched.collect()]
     replace_partitions(spark, new_rows, path, spec, touched_values)
     return spec

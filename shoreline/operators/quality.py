@@ -105,9 +105,14 @@ def primary_key_violations(df: DataFrame, key: str, compare: Sequence[str]) -> D
 
 
 def orphans(child: DataFrame, parent_keys: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose non-null key has no parent. A null key is not an orphan."""
-    parents = parent_keys.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return child.where(F.col(child_key).isNotNull()).join(parents, F.col(child_key) == F.col("_pk"), "left_anti")
+    """Child rows whose non-null key has no parent. A null key is not an orphan.
+
+    The distinct child keys are compared first, so a key on very many rows meets the
+    parents once; only rows of the few keys without a parent are then picked out.
+    """
+    keys = child.select(F.col(child_key).alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
+    missing = keys.join(parent_keys, keys["_ck"] == parent_keys[parent_key], "left_anti")
+    return child.join(missing, F.col(child_key) == F.col("_ck"), "left_semi")
 
 
 def exact_copies_per_file(df: DataFrame, file_col: str = "source_file") -> DataFrame:

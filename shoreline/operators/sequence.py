@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoreline.session import checkpoint_root
+
 
 def previous_in_order(
     df: DataFrame,
@@ -28,9 +30,9 @@ def previous_in_order(
 
     The first row of a group gets nulls. ``order`` must make rows unique within a group.
     """
-    ranged = df.repartitionByRange(partitions, F.col(group), *[F.col(o) for o in order]).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    # Slices are known by where rows lie, which a second run of the shuffle may change: both uses below read one stored copy.
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, F.col(group), *[F.col(o) for o in order]).withColumn("_slice", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_slice", group).orderBy(*order)
     local = ranged.select(
         "*",

@@ -80,7 +80,7 @@ def preview_rows(table: DataFrame, name: str, key: str, n: int = 5) -> DataFrame
     """The ``n`` rows with the smallest key: ``table_name``, ``row_key`` and the row as JSON."""
     top = table.orderBy(F.col(key).asc()).limit(n)
     return top.select(
-        F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.to_json(F.struct(*table.columns)).alias("row_json")
+        F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row_json")
     )
 
 
@@ -113,8 +113,7 @@ def raw_archive(spark: SparkSession, tables: str) -> DataFrame:
     stamp = stamp_of(ARCHIVE_RUN_TIME)
     found = manifest(read_table(spark, tables, "landing_files"), stamp)
     root = work_folder(spark, "archive")
-    for drop_table in DROP_TABLES.values():
-        archive_rows(found, read_table(spark, tables, drop_table), stamp, f"{root}/raw_archive")
+    archive_rows(found, [read_table(spark, tables, t) for t in DROP_TABLES.values()], stamp, f"{root}/raw_archive")
     return found
 
 
@@ -194,8 +193,7 @@ def load_batch(spark: SparkSession, tables: str) -> DataFrame:
     full = decisions.groupBy("drop").agg(F.count_if(F.col("outcome") == "loaded").alias("_n")).where(F.col("_n") == 3)
     stamp = stamp_of(dt.datetime.now(dt.timezone.utc))
     archived = manifest(listing.join(full, drop_of(F.col("path")) == F.col("drop"), "left_semi"), stamp)
-    for drop_table in DROP_TABLES.values():
-        archive_rows(archived, read_table(spark, tables, drop_table), stamp, f"{root}/raw_archive")
+    archive_rows(archived, [read_table(spark, tables, t) for t in DROP_TABLES.values()], stamp, f"{root}/raw_archive")
     return decisions.select("drop", "table_name", "outcome", "rows_read")
 
 

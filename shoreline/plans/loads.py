@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.functions.cleaning import cast_to_schema
+from shoreline.functions.cleaning import cast_to_schema, trim_blanks
 from shoreline.functions.ordering import winner_columns, winner_struct
 from shoreline.operators.merge import upsert_table
 from shoreline.operators.versions import keyed_rows
@@ -146,7 +146,7 @@ def write_partitioned(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _trimmed(c: str) -> Column:
-    return F.regexp_replace(F.col(c), r"^[ \t]+|[ \t]+$", "").alias(c)
+    return trim_blanks(c).alias(c)
 
 
 def write_unpartitioned(spark: SparkSession, tables: str) -> DataFrame:

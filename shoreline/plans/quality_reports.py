@@ -7,22 +7,38 @@ from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import trim_blanks
 from shoreline.functions.timing import wall_seconds
-from shoreline.operators.quarantine import with_reasons
+from shoreline.operators.quarantine import split_valid, with_reasons
 from shoreline.operators.sequence import previous_in_order
 from shoreline.operators.sketches import heavy_hitters
 from shoreline.plans.current import CURRENT_ORDERS_CTE, current_orders, typed_drops
 from shoreline.plans.raw_checks import RAW_ORDER_COLUMNS
 from shoreline.plans.sql_rules import clean_sql, typed_select_sql, typed_sql
+from shoreline.session import work_folder
 from shoreline.sources.landing import drop_stamp, read_table
 from shoreline.spec import ORDER_ITEMS, ORDERS
 
 
-def clean_and_reject(spark: SparkSession, tables: str) -> DataFrame:
+def judged_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw order row, typed, with the reason it is rejected (null when valid)."""
     raw = read_table(spark, tables, "order_drops").select(*RAW_ORDER_COLUMNS)
     return with_reasons(raw, read_table(spark, tables, "landing_files"), ORDERS)
 
 
+def split_and_store(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the valid rows to ``<folder>/load`` and the rejected ones, with their reason, to ``<folder>/quarantine``; return all of them."""
+    valid, rejected = split_valid(rows)
+    valid.write.parquet(f"{folder}/load")
+    rejected.write.parquet(f"{folder}/quarantine")
+    read = rows.sparkSession.read
+    stored = read.schema(valid.schema).parquet(f"{folder}/load").withColumn("reason", F.lit(None).cast("string"))
+    return stored.unionByName(read.schema(rejected.schema).parquet(f"{folder}/quarantine"))
+
+
+def clean_and_reject(spark: SparkSession, tables: str) -> DataFrame:
+    """Store valid order rows for the load and rejected ones in quarantine; return every row with its reason."""
+    return split_and_store(judged_orders(spark, tables), work_folder(spark, "clean_and_reject"))
+
+
 _REQUIRED_ORDER_NAMES = ", ".join(f"'{c}'" for c in ORDERS.required)
 _REASON_SQL = f"""
 WITH r AS (SELECT d.*, lf.header FROM order_drops d LEFT JOIN landing_files lf ON lf.path = d.source_file)
@@ -38,7 +54,7 @@ CLEAN_AND_REJECT_SQL = _REASON_SQL
 
 def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per order file and rejection reason: rejected rows, the file's rows and their share."""
-    rows = clean_and_reject(spark, tables)
+    rows = judged_orders(spark, tables)
     file_rows = rows.groupBy(F.col("source_file").alias("_f")).agg(F.count(F.lit(1)).alias("file_rows"))
     rejected = rows.where(F.col("reason").isNotNull()).groupBy("source_file", "reason").agg(
         F.count(F.lit(1)).alias("rejected")
@@ -195,10 +211,9 @@ def prior_order_gap_check(spark: SparkSession, tables: str) -> DataFrame:
     secs = orders.select("order_id", "user_id", "order_timestamp", wall_seconds(F.col("order_timestamp")).alias("_secs"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = previous_in_order(secs, "user_id", ["order_timestamp", "order_id"], ["_secs"], parts)
-    gaps = ordered.select(
-        F.col("order_id").alias("_oid"),
-        F.least(F.floor((F.col("_secs") - F.col("prev__secs")) / 86400.0), F.lit(30)).cast("int").alias("computed"),
-    )
+    days = F.floor((F.col("_secs") - F.col("prev__secs")) / 86400.0)
+    # A first order has no gap; `least` alone would skip the null and give 30.
+    gaps = ordered.select(F.col("order_id").alias("_oid"), F.when(days.isNotNull(), F.least(days, F.lit(30))).cast("int").alias("computed"))
     items = typed_drops(spark, tables, ORDER_ITEMS).where(F.col("order_id").isNotNull())
     joined = items.join(gaps, items["order_id"] == gaps["_oid"])
     return joined.where(~F.col("days_since_prior_order").eqNullSafe(F.col("computed"))).select(
@@ -207,10 +222,10 @@ def prior_order_gap_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 PRIOR_ORDER_GAP_CHECK_SQL = f"""WITH {CURRENT_ORDERS_CTE},
-g AS (SELECT order_id,
-        CAST(least(floor((epoch(order_timestamp) - lag(epoch(order_timestamp)) OVER (PARTITION BY user_id
-             ORDER BY order_timestamp, order_id)) / 86400), 30) AS INTEGER) AS computed
+d AS (SELECT order_id, floor((epoch(order_timestamp) - lag(epoch(order_timestamp)) OVER (PARTITION BY user_id
+             ORDER BY order_timestamp, order_id)) / 86400) AS days
       FROM cur_orders WHERE user_id IS NOT NULL AND order_timestamp IS NOT NULL),
+g AS (SELECT order_id, CASE WHEN days IS NOT NULL THEN CAST(least(days, 30) AS INTEGER) END AS computed FROM d),
 i AS ({typed_select_sql(ORDER_ITEMS, 'order_item_drops')})
 SELECT i.source_file, i.id, i.order_id, i.days_since_prior_order AS sent, g.computed
 FROM i JOIN g ON g.order_id = i.order_id WHERE i.days_since_prior_order IS DISTINCT FROM g.computed"""

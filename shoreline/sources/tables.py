@@ -25,7 +25,7 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     Partition values come back in the declared type, so '01' stays '01' and a date
     stays a date; an empty or missing table reads as empty with the same schema.
     """
-    if not _exists(spark, path):
+    if not stored_exists(spark, path):
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(path).select(*spec.names)
 
@@ -36,7 +36,7 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def stored_exists(spark: SparkSession, path: str) -> bool:
     jpath, fs = _hadoop_path(spark, path)
     return fs.exists(jpath)
 
@@ -156,16 +156,3 @@ def _empty_partitions(spark: SparkSession, path: str, spec: TableSpec, values: S
         spark.catalog.dropTempView(empty_view)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def partition_values(df: DataFrame, column: str) -> list[object]:
-    """Distinct values of a partition column (bounded by the number of partitions)."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def read_partitions(spark: SparkSession, path: str, spec: TableSpec, values: DataFrame) -> DataFrame:
-    """Rows of the stored table whose partition value is among ``values`` (null-safe)."""
-    part = spec.partition_by
-    stored = read_stored(spark, path, spec)
-    keys = values.select(F.col(part).alias("_part")).distinct()
-    return stored.join(keys, stored[part].eqNullSafe(keys["_part"]), "left_semi")

@@ -18,8 +18,8 @@ from shoreline.sources.landing import file_name_of
 
 # Day zero of spreadsheet day serials (1900 date system).
 SERIAL_EPOCH = "1899-12-30"
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-PLAIN_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+PLAIN_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def kind_of(workbook: Column) -> Column:
@@ -47,17 +47,24 @@ def align_sheets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return joined.select("workbook", "sheet", F.col("row_no").cast("int").alias("row_no"), *picked)
 
 
+# Day serials of the years 1 to 9999; a number beyond them is no date.
+FIRST_SERIAL, LAST_SERIAL = -693593, 2958465
+
+
+def _serial(text: Column) -> Column:
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when((number >= FIRST_SERIAL) & (number < LAST_SERIAL + 1), number)
+
+
 def serial_timestamp(text: Column) -> Column:
     """A day serial (number) as a timestamp rounded to the nearest second; else null."""
-    seconds = F.round(text.try_cast("double") * 86400.0).cast("long")
-    base = F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
-    return F.when(text.rlike(NUMBER_PATTERN), F.timestamp_add("SECOND", seconds, base))
+    seconds = F.round(_serial(text) * 86400.0).cast("long")
+    return F.timestamp_add("SECOND", seconds, F.lit(SERIAL_EPOCH).cast("timestamp_ntz"))
 
 
 def serial_date(text: Column) -> Column:
     """A day serial (number) as a date, by its whole part; else null."""
-    days = F.floor(text.try_cast("double")).cast("int")
-    return F.when(text.rlike(NUMBER_PATTERN), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days))
+    return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(_serial(text)).cast("int"))
 
 
 def sheet_timestamp(text: Column) -> Column:
