@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
@@ -106,7 +107,7 @@ class PrefixEncoder:
             for text in texts
         ]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
@@ -116,23 +117,27 @@ def load_encoder(definition: str) -> tuple[PrefixEncoder, SegmentMemo]:
     return encoder, SegmentMemo(encoder.segments, tuple(encoder.special))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of the whole of each text.
 
     ``tokenizer_file`` defines a byte-level BPE vocabulary. Its special tokens are taken
     where their strings occur; none are added. A null or empty text has an empty list.
-    An existing ``token_ids`` is replaced.
+    With ``decoded``, ``decoded_text`` holds what the ids decode to, as in ``decode_ids``, made
+    by the same Python worker. Existing columns of these names are replaced.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        _, memo = load_encoder(definition.value)
+        encoder, memo = load_encoder(definition.value)
         texts = batch.column(batch.schema.get_field_index(text))
         rows = [b"".join(x) for group in balanced(texts) for x in memo.lookup(group)]
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-        return {"token_ids": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))}
+        made = {"token_ids": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))}
+        if decoded:
+            made["decoded_text"] = pa.array([encoder.decode(array("i", r)) for r in rows], pa.string())
+        return made
 
-    return with_arrow_columns(docs, "token_ids array<int>", encode)
+    return with_arrow_columns(docs, "token_ids array<int>" + ", decoded_text string" * decoded, encode)
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
@@ -155,8 +160,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = decode_ids(encode_texts(docs, file).select("doc_id", "token_ids"), file)
-    return decoded.select(
+    return encode_texts(docs, file, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

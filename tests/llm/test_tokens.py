@@ -65,3 +65,10 @@ def test_empty_table_and_clashing_column(spark, tokenizers):
     counted = token_counts.count_tokens(docs, f"{tokenizers}/word_bpe_49k.json")
     assert [tuple(r) for r in counted.collect()] == [(1, "a b", 2)]
     assert token_counts.count_tokens(docs.limit(0), f"{tokenizers}/word_bpe_49k.json").collect() == []
+
+
+def test_ids_decode_apart_from_encoding(spark, tokenizers):
+    docs = spark.createDataFrame([("a é 的 <|endoftext|>",), (None,), ("",)], "text string")
+    file = f"{tokenizers}/byte_bpe_50k.json"
+    got = bpe.decode_ids(bpe.encode_texts(docs, file), file).collect()
+    assert [r.decoded_text for r in got] == ["a é 的 <|endoftext|>", "", ""]
