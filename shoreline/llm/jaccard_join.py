@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.arrow import with_arrow_columns
@@ -24,6 +24,8 @@ from shoreline.llm.tables import components, stored
 SLICE_BYTES = 2_000_000
 #: Shingles of a family that one task compares. A larger family is joined block by block.
 REGION_SHINGLES = 2_000_000
+#: Slice keys that a task looks through for repeats before it hands them on.
+KEYS_AT_ONCE = 2_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -35,6 +37,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingles(hashes[start:end], size))
 
 
+def set_id(hashes: np.ndarray) -> int:
+    """A number that stands for the whole set."""
+    return int(mix(hashes.sum(keepdims=True) + np.uint64(len(hashes))).view(np.int64)[0])
+
+
+def size_class_starts(size: Column, percent: int) -> Column:
+    """The starts of the classes that ``size_classes`` gives."""
+    classes, start = [], 1
+    while start < 1 << 32:
+        end = max(start + 1, start * 3 // 2)
+        classes.append(F.when((size * 100 >= percent * start) & (size < end), F.lit(start)))
+        start = end
+    return F.array_compact(F.array(*classes))
+
+
 def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
     """The classes of sizes in which a set can meet a linked one: class start, and most shingles that two differ in."""
     start = 1
@@ -67,27 +84,58 @@ def slice_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _spanning_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect all linked sets of each region; the rows (region, node, set) come region by region."""
-
-    def joined(nodes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        region = Region(sets, percent)
-        region.join(np.arange(len(sets)))
+def _keyed_sets(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows (cell, node): the slice keys of each text's set. Sets with a common cell are in one family."""
+    cells, nodes, held = [], [], 0
+    for batch in batches:
+        for found in shingle_sets(batch.column(0), size):
+            if len(found):
+                cells.append(slice_keys(found, percent))
+                nodes.append(np.full(len(cells[-1]), set_id(found)))
+                held += len(cells[-1])
+            if held > KEYS_AT_ONCE:
+                yield _without_repeats(np.concatenate(cells), np.concatenate(nodes))
+                cells, nodes, held = [], [], 0
+    if cells:
+        yield _without_repeats(np.concatenate(cells), np.concatenate(nodes))
+
+
+def _without_repeats(cells: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    """Each cell once, with its smallest node; the nodes that leave it share a cell of their own with that node."""
+    order = np.lexsort((nodes, cells))
+    first = np.concatenate([[True], np.diff(cells[order]) != 0])
+    pivot = nodes[order][first][np.cumsum(first) - 1]
+    tied = np.unique(np.stack([nodes[order], pivot], axis=1)[nodes[order] != pivot], axis=0)
+    own = mix(tied[:, 0].view(np.uint64) * np.uint64(BASE) + tied[:, 1].view(np.uint64)) if len(tied) else np.zeros(0, np.uint64)
+    # In the order of the texts, rows of one node stay together and compress well.
+    kept = np.sort(order[first])
+    columns = np.concatenate([cells[kept], own, own]).view(np.int64), np.concatenate([nodes[kept], tied[:, 0], tied[:, 1]])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "node"])
+
+
+def _spanning_links(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect all linked sets of each region; the rows (region, node, text) come region by region."""
+
+    def joined(sets: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+        if len(sets) < 2:
+            return []
+        nodes, region = list(sets), Region(list(sets.values()), percent)
+        for family in region.families():
+            region.join(family)
         return [(nodes[a], nodes[b]) for a, b in region.links]
 
-    current, nodes, sets = None, [], []
+    current, sets = None, {}
     for batch in batches:
         links = []
-        values, at = batch.column(2).values.to_numpy().view(np.uint64), batch.column(2).offsets.to_numpy()
-        for k, (region, node) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+        for region, node, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2), size)):
             if region != current:
-                links += joined(nodes, sets) if len(nodes) > 1 else []
-                current, nodes, sets = region, [], []
-            nodes.append(node)
-            sets.append(values[at[k] : at[k + 1]].copy())
+                links += joined(sets)
+                current, sets = region, {}
+            # Where a key stands for several texts, only the one that the node was made of counts.
+            if node not in sets and len(found) and set_id(found) == node:
+                sets[node] = found.copy()
         yield _links(links)
-    if len(nodes) > 1:
-        yield _links(joined(nodes, sets))
+    yield _links(joined(sets))
 
 
 def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -105,40 +153,30 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     """
 
     def describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        counts, nodes, keys = [], [], []
-        for found in shingle_sets(batch.column(1), size):
-            counts.append(len(found))
-            nodes.append(int(mix(found.sum(keepdims=True) + np.uint64(len(found))).view(np.int64)[0]) if len(found) else None)
-            keys.append(slice_keys(found, percent).view(np.int64) if len(found) else np.zeros(0, np.int64))
-        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate([*keys, np.zeros(0, np.int64)]))
-        return {"n_shingles": pa.array(counts, pa.int64()), "node": pa.array(nodes, pa.int64()), "keys": lists}
+        found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column(1), size)]
+        return {"n_shingles": pa.array([n for n, _ in found], pa.int64()), "node": pa.array([i for _, i in found], pa.int64())}
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = stored(with_arrow_columns(texts, "n_shingles long, node long, keys array<long>", describe).drop("text"), "shingle-sets")
+    sets = stored(with_arrow_columns(texts, "n_shingles long, node long", describe).drop("text"), "shingle-sets")
 
-    # Sets that share a key are in one family: each is tied to the smallest set of its key.
-    cells = sets.select("node", F.explode("keys").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last").select("cell", "pivot")
-    families = components(cells.join(shared, "cell").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+    # Each set is tied to the smallest set of its cell. The cells are by far the most rows, so they are shuffled once only.
+    cells = texts.select("text").mapInArrow(lambda batches: _keyed_sets(batches, size, percent), "cell long, node long")
+    tied = cells.select("node", F.first("node").over(Window.partitionBy("cell").orderBy("node")).alias("pivot")).where("node <> pivot")
+    families = components(tied.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
-    # One row for each different set, and blocks of those families that exceed a task.
+    # One row for each different set and class of sizes, and blocks of what exceeds a task.
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
     members = stored(families.join(nodes, "node"), "families")
-    weight = members.groupBy("component").agg(F.ceil(F.sum("n") / REGION_SHINGLES).alias("blocks"))
+    classed = members.withColumn("class", F.explode(size_class_starts(F.col("n"), percent)))
+    weight = classed.groupBy("component", "class").agg(F.ceil(F.sum("n") / REGION_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("component", F.least(block, other), F.greatest(block, other)))
-    regions = members.join(weight, "component").select("key", "node", F.explode(pairs).alias("region"))
-
-    def hashed(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        found = list(shingle_sets(batch.column(batch.schema.get_field_index("text")), size))
-        values = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
-        return {"hashes": pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), values)}
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("component", "class", F.least(block, other), F.greatest(block, other)))
+    regions = classed.join(weight, ["component", "class"]).select("key", "node", pairs.alias("regions"))
 
     # Members grow with the corpus, so this join is by sorting at every size.
-    placed = with_arrow_columns(texts.join(members.select("key", "node").hint("merge"), "key"), "hashes array<long>", hashed).select("node", "hashes")
-    placed = placed.dropDuplicates(["node"]).join(regions.select("node", "region"), "node").select("region", "node", "hashes")
+    placed = texts.join(regions.hint("merge"), "key").select(F.explode("regions").alias("region"), "node", "text")
     ordered = placed.repartition("region").sortWithinPartitions("region", "node")
-    linked = components(ordered.mapInArrow(lambda batches: _spanning_links(batches, percent), "a long, b long"))
+    linked = components(ordered.mapInArrow(lambda batches: _spanning_links(batches, size, percent), "a long, b long"))
 
     grouped = nodes.join(linked, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("component_id"))

@@ -48,6 +48,33 @@ class Region:
                 self.label[self.label == self.label[other]] = self.label[one]
         return 1 - both / union
 
+    def families(self) -> list[np.ndarray]:
+        """The sets that may be linked at all, together.
+
+        With each set's shingles in order from rare to common, two linked sets share one of their
+        first, as many as a linked set may lack and one more. So a passage that many sets hold
+        brings only those together that hold little else.
+        """
+        owner = np.repeat(np.arange(len(self.size)), self.size)
+        order = np.lexsort((self.flat, np.bincount(self.flat)[self.flat], owner))
+        lacking = self.size - -(-self.percent * self.size // 100)
+        first = order[np.arange(len(order)) - self.start[owner] <= lacking[owner]]
+        first = first[np.argsort(self.flat[first], kind="stable")]
+        opens = np.concatenate([[True], np.diff(self.flat[first]) != 0])
+        pivot = owner[first][opens][np.cumsum(opens) - 1]
+        root = list(range(len(self.size)))
+
+        def top(i: int) -> int:
+            while root[i] != i:
+                root[i] = i = root[root[i]]
+            return i
+
+        for a, b in np.unique(np.stack([pivot, owner[first]], axis=1)[pivot != owner[first]], axis=0).tolist():
+            root[top(b)] = top(a)
+        tops = np.array([top(i) for i in root])
+        order = np.argsort(tops, kind="stable")
+        return [f for f in np.split(order, np.flatnonzero(np.diff(tops[order])) + 1) if len(f) > 1]
+
     def join(self, members: np.ndarray) -> None:
         if len(members) > LEAF and (self.label[members] != self.label[members[0]]).any():
             pivots = members[np.linspace(0, len(members) - 1, PIVOTS).astype(int)]
