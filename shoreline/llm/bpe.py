@@ -10,24 +10,31 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.llm.arrow import with_arrow_columns
-from shoreline.llm.segments import SegmentMemo, balanced
+from shoreline.llm.hashing import slices, text_buffer
+from shoreline.llm.segments import BATCH_BYTES, Pieces, SegmentMemo, distinct_segments
 
 #: The split pattern of byte-level vocabularies: contractions, then words, numbers and signs, each with a space before it, then white space.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _LAST = 1 << 60
+#: What stands before a word, and at a prefix that has no encoding.
+_START, _NONE = -2, -1
+#: Pairs of tokens that a worker remembers to fit or not, at most.
+PAIRS = 1 << 20
 
 
 def byte_letters() -> dict[int, str]:
@@ -37,6 +44,22 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+class Neighbours(dict[int, bool]):
+    """For each token on the left, whether merging leaves ``token`` beside it; found out when first asked."""
+
+    __slots__ = ("encoder", "token")
+
+    def __init__(self, encoder: PrefixEncoder, token: int):
+        self.encoder, self.token = encoder, token
+
+    def __missing__(self, left: int) -> bool:
+        fits = left == _START or left != _NONE and self.encoder.compatible(left, self.token)
+        if self.encoder.room:
+            self.encoder.room -= 1
+            self[left] = fits
+        return fits
+
+
 class PrefixEncoder:
     """Encodes by the vocabulary and merges of a byte-level BPE definition."""
 
@@ -53,15 +76,20 @@ class PrefixEncoder:
         self.parts: dict[int, tuple[int, int, int]] = {}
         for r, (a, b) in enumerate(pairs):
             self.parts.setdefault(ids[a + b], (ids[a], ids[b], r))
+        self.room = PAIRS
         self.automaton = ahocorasick.Automaton()
         for token, i in ids.items():
             if len(token) == 1 or i in self.parts:
-                self.automaton.add_word(token, (i, len(token)))
+                self.automaton.add_word(token, (i, len(token), Neighbours(self, i)))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
+        #: Words repeat between segments, with other signs around them.
+        self.packed = lru_cache(maxsize=1 << 18)(self._packed)
         unletter = {c: b for b, c in self.letters.items()}
         self.bytes_of = {i: bytes(unletter[c] for c in t) if all(c in unletter for c in t) else t.encode() for t, i in ids.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
+        self.token_bytes = Pieces([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)], np.uint8)
+        self.special_bytes = re.compile(b"|".join(re.escape(t.encode()) for t in sorted(self.special, key=len, reverse=True))) if self.special else None
+        self.memo = SegmentMemo(self.segments)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged, each with the rank that ends it."""
@@ -72,7 +100,7 @@ class PrefixEncoder:
             edge.append((token, until))
         return edge
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves ``left`` and ``right`` side by side.
 
         They are not if, at some time, what stands at the seam merges over it before
@@ -87,34 +115,44 @@ class PrefixEncoder:
 
     def word(self, word: str) -> list[int]:
         """Ids of one word, given in byte letters."""
-        last: list[int] = [-1] * (len(word) + 1)
-        size = [0] * (len(word) + 1)
-        for end, (token, n) in self.automaton.iter(word):
-            at = end + 1
-            if last[at] < 0 and (at == n or last[at - n] >= 0 and self.compatible(last[at - n], token)):
-                last[at], size[at] = token, n
+        last = [_START] + [_NONE] * len(word)
+        found = -1
+        for end, (token, size, fits) in self.automaton.iter(word):
+            if end != found and fits[last[end + 1 - size]]:
+                last[end + 1], found = token, end
         out, at = [], len(word)
         while at:
             out.append(last[at])
-            at -= size[at]
+            at -= len(self.bytes_of[last[at]])
         return out[::-1]
 
+    def _packed(self, word: str) -> bytes:
+        """Ids of one word of a text, as 32-bit integers in a row."""
+        return array("i", self.word(word.encode().decode("latin-1").translate(self.letters))).tobytes()
+
     def segments(self, texts: list[str]) -> list[bytes]:
         """Ids of each segment, as 32-bit integers in a row."""
-        letters, special = self.letters, self.special
-        return [
-            array("i", [special[text]] if text in special else [i for w in WORD.findall(text) for i in self.word("".join(map(letters.__getitem__, w.encode())))]).tobytes()
-            for text in texts
-        ]
+        special, packed = self.special, self.packed
+        return [array("i", [special[t]]).tobytes() if t in special else b"".join(map(packed, WORD.findall(t))) for t in texts]
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a run of texts on end, and where each text's ids start; the end of all comes last."""
+        data, offsets = text_buffer(texts)
+        for a, b in slices(offsets, BATCH_BYTES):
+            segments, which, first = distinct_segments(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], self.special_bytes)
+            ids, edges = Pieces(self.memo.values(segments), np.int32).joined(which)
+            yield ids, edges[first]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
+        """The text of each run of ``ids`` between two ``edges``."""
+        data, starts = self.token_bytes.joined(ids)
+        ends = starts[edges]
+        return [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: str) -> tuple[PrefixEncoder, SegmentMemo]:
-    encoder = PrefixEncoder(definition)
-    return encoder, SegmentMemo(encoder.segments, tuple(encoder.special))
+def load_encoder(definition: str) -> PrefixEncoder:
+    return PrefixEncoder(definition)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decoded: bool = False) -> DataFrame:
@@ -128,14 +166,16 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decod
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoder, memo = load_encoder(definition.value)
-        texts = batch.column(batch.schema.get_field_index(text))
-        rows = [b"".join(x) for group in balanced(texts) for x in memo.lookup(group)]
-        offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-        made = {"token_ids": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))}
-        if decoded:
-            made["decoded_text"] = pa.array([encoder.decode(array("i", r)) for r in rows], pa.string())
-        return made
+        encoder = load_encoder(definition.value)
+        ids, sizes, back = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+        for found, edges in encoder.encode(batch.column(batch.schema.get_field_index(text))):
+            ids.append(found)
+            sizes.append(np.diff(edges))
+            if decoded:
+                back += encoder.decode(found, edges)
+        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+        made = {"token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
+        return made | ({"decoded_text": pa.array(back, pa.string())} if decoded else {})
 
     return with_arrow_columns(docs, "token_ids array<int>" + ", decoded_text string" * decoded, encode)
 
@@ -149,9 +189,9 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids") ->
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoder, _ = load_encoder(definition.value)
         lists = batch.column(batch.schema.get_field_index(ids))
-        return {"decoded_text": pa.array([encoder.decode(x.as_py() or []) for x in lists], pa.string())}
+        edges = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        return {"decoded_text": pa.array(load_encoder(definition.value).decode(lists.flatten().to_numpy(), edges), pa.string())}
 
     return with_arrow_columns(docs, "decoded_text string", decode)
 

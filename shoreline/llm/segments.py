@@ -15,6 +15,7 @@ from functools import lru_cache
 from itertools import batched, chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -63,6 +64,45 @@ def balanced(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[list[str]]:
         yield batch
 
 
+def distinct_segments(data: np.ndarray, offsets: np.ndarray, special: re.Pattern[bytes] | None = None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different segments of texts given as UTF-8, which of them stands at each place, and each text's first place.
+
+    ``special`` strings are segments of their own. After a character that might be white space
+    outside ASCII there is no cut.
+    """
+    at = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    at = at[at > 0]
+    last, second, third = data[at - 1], data[at - 2], data[at - 3]
+    wide = (second == 0xC2) | np.isin(second, (0x80, 0x81, 0x9A)) & np.isin(third, (0xE1, 0xE2, 0xE3))
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[at[np.where(last < 0x80, last > 0x20, ~wide)]] = True
+    if special and special.search(data):
+        for start, end in zip(offsets, offsets[1:]):
+            for found in special.finditer(data[start:end]):
+                cut[start + found.start() : start + found.end()] = False
+                cut[[start + found.start(), start + found.end()]] = True
+    cut[offsets] = True
+    starts = np.flatnonzero(cut[:-1])
+    edges = np.append(starts, len(data))
+    pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
+    return pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), np.searchsorted(starts, offsets)
+
+
+class Pieces:
+    """Byte strings on end, as values of ``kind``, from which any sequence of them is put together at once."""
+
+    def __init__(self, pieces: list[bytes], kind: type):
+        self.flat = np.frombuffer(b"".join(pieces), kind)
+        self.size = np.array([len(p) for p in pieces], np.int64) // self.flat.itemsize
+        self.start = np.cumsum(self.size) - self.size
+
+    def joined(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the pieces ``which``, in order, and where each piece starts; the end of all comes last."""
+        size = self.size[which]
+        edges = np.concatenate([[0], np.cumsum(size)])
+        return self.flat[np.arange(edges[-1]) + np.repeat(self.start[which] - edges[:-1], size)], edges
+
+
 class SegmentMemo:
     """What ``encode`` gives for each segment, remembered up to a bound.
 
@@ -82,13 +122,26 @@ class SegmentMemo:
 
     def lookup(self, texts: list[str]) -> Iterator[Iterator[Any]]:
         """For each text, what its segments stand for, in order."""
-        known = self.known
         cut = [self.segments(text) for text in texts]
-        fresh = list(set(chain.from_iterable(cut)).difference(known))
-        for some in batched(fresh, ENCODED_AT_ONCE):
-            known.update(zip(some, self.encode(list(some)), strict=True))
+        fresh = self._learn(set(chain.from_iterable(cut)))
         for segments in cut:
-            yield map(known.__getitem__, segments)
-        if len(known) > self.entries:
+            yield map(self.known.__getitem__, segments)
+        self._forget(fresh)
+
+    def values(self, segments: list[str]) -> list[Any]:
+        """What each of ``segments``, all different, stands for."""
+        fresh = self._learn(set(segments))
+        found = [self.known[s] for s in segments]
+        self._forget(fresh)
+        return found
+
+    def _learn(self, segments: set[str]) -> list[str]:
+        fresh = list(segments.difference(self.known))
+        for some in batched(fresh, ENCODED_AT_ONCE):
+            self.known.update(zip(some, self.encode(list(some)), strict=True))
+        return fresh
+
+    def _forget(self, fresh: list[str]) -> None:
+        if len(self.known) > self.entries:
             for s in fresh:
-                del known[s]
+                del self.known[s]
