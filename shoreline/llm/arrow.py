@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def give_back_memory() -> None:
+    """Return what a task has freed to the system.
+
+    Spark keeps Python workers for later tasks, and without this each one holds on to the
+    memory of its largest task. C libraries that have no such call are left alone.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def mapped(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow``, with each task's memory given back at its end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from make(batches)
+        give_back_memory()
+
+    return df.mapInArrow(run, schema)
+
+
 def with_arrow_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], dict[str, pa.Array]]) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``make`` computes for each batch.
 
@@ -27,4 +50,4 @@ def with_arrow_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatc
                 names=[*names, *(f.name for f in fields)],
             )
 
-    return df.mapInArrow(run, T.StructType([*kept, *fields]))
+    return mapped(df, run, T.StructType([*kept, *fields]))

@@ -22,6 +22,8 @@ from shoreline.llm.hashing import ALPHANUMERIC, slices, text_buffer, words
 WINDOW = 10
 #: Bytes of training text under one index.
 SHARD_BYTES = 8_000_000
+#: Bytes of text whose words are hashed at a time, which takes many times their memory.
+HASHED_BYTES = 2_000_000
 #: Bytes of benchmark text whose windows are searched together. A larger benchmark takes further blocks.
 BLOCK_BYTES = 16_000_000
 
@@ -72,9 +74,21 @@ def _runs(number: np.ndarray, first: np.ndarray, shortest: int) -> tuple[np.ndar
     return sequence, word
 
 
+def _shard_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word of a shard, and the number of each text's first word; the count of all comes last."""
+    parts, firsts, n = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))], [], 0
+    for a, b in slices(offsets, HASHED_BYTES):
+        start, end, hashes, first = words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], ALPHANUMERIC)
+        parts.append((start + offsets[a], end + offsets[a], hashes))
+        firsts.append(first[:-1] + n)
+        n += len(hashes)
+    start, end, hashes = map(np.concatenate, zip(*parts))
+    return start, end, hashes, np.concatenate([*firsts, [n]])
+
+
 def search_shard(data: np.ndarray, offsets: np.ndarray, blocks: list[Phrases]) -> tuple[np.ndarray, np.ndarray, list[set[str]], list[list[dict[str, int]]]]:
     """For each text: its words, the words inside windows that occur, their items, and the merged byte spans."""
-    start, end, hashes, first = words(data, offsets, ALPHANUMERIC)
+    start, end, hashes, first = _shard_words(data, offsets)
     n = len(offsets) - 1
     text = np.repeat(np.arange(n), np.diff(first))
     items: list[set[str]] = [set() for _ in range(n)]

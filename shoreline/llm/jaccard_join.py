@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoreline.llm.arrow import with_arrow_columns
+from shoreline.llm.arrow import mapped, with_arrow_columns
 from shoreline.llm.hashing import BASE, NOT_SPACE, mix, shingles, slices, text_buffer, words
 from shoreline.llm.metric_regions import Region
 from shoreline.llm.tables import components, stored
@@ -160,7 +160,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     sets = stored(with_arrow_columns(texts, "n_shingles long, node long", describe).drop("text"), "shingle-sets")
 
     # Each set is tied to the smallest set of its cell. The cells are by far the most rows, so they are shuffled once only.
-    cells = texts.select("text").mapInArrow(lambda batches: _keyed_sets(batches, size, percent), "cell long, node long")
+    cells = mapped(texts.select("text"), lambda batches: _keyed_sets(batches, size, percent), "cell long, node long")
     tied = cells.select("node", F.first("node").over(Window.partitionBy("cell").orderBy("node")).alias("pivot")).where("node <> pivot")
     families = components(tied.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
@@ -176,7 +176,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     # Members grow with the corpus, so this join is by sorting at every size.
     placed = texts.join(regions.hint("merge"), "key").select(F.explode("regions").alias("region"), "node", "text")
     ordered = placed.repartition("region").sortWithinPartitions("region", "node")
-    linked = components(ordered.mapInArrow(lambda batches: _spanning_links(batches, size, percent), "a long, b long"))
+    linked = components(mapped(ordered, lambda batches: _spanning_links(batches, size, percent), "a long, b long"))
 
     grouped = nodes.join(linked, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("key").alias("component_id"))

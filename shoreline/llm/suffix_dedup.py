@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm.arrow import with_arrow_columns
+from shoreline.llm.arrow import mapped, with_arrow_columns
 from shoreline.llm.hashing import INVERSE, mix, powers, prefix_hashes, text_buffer
 from shoreline.llm.suffix_levels import LATER, OTHER, TWIN, SuffixLevels
 from shoreline.llm.tables import stored
@@ -149,13 +149,13 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Fingerprints of 64 bits decide what is equal. Existing columns of these names are replaced.
     """
     rows = docs.withColumn("_row", F.xxhash64(key, text))
-    entries = rows.select("_row", text).mapInArrow(_local_entries, _ENTRY)
-    shared = stored(entries.repartition("shard").mapInArrow(_shared_entries, _ENTRY), "shared-regions")
+    entries = mapped(rows.select("_row", text), _local_entries, _ENTRY)
+    shared = stored(mapped(entries.repartition("shard"), _shared_entries, _ENTRY), "shared-regions")
 
     partial = shared.where(F.col("marks").bitwiseAND(OTHER | LATER) == OTHER)
     asked = partial.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("shard", "start", "count")).alias("_asked"))
-    fetched = rows.join(asked, "_row", "left").select("_row", text, "_asked").mapInArrow(_fetch_regions, "shard int, row long, start long, content binary")
-    passages = fetched.repartition("shard").mapInArrow(_shared_passages, "row long, start long, count int")
+    fetched = mapped(rows.join(asked, "_row", "left").select("_row", text, "_asked"), _fetch_regions, "shard int, row long, start long, content binary")
+    passages = mapped(fetched.repartition("shard"), _shared_passages, "row long, start long, count int")
 
     whole = shared.where(F.col("marks").bitwiseAND(TWIN) == TWIN).select("row", "start", "count")
     repeated = whole.union(passages).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "count")).alias("_repeated"))
