@@ -2,7 +2,8 @@
 
 Because the threshold is fixed, a long text keeps proportionally more hashes than a short
 one, fingerprints of parts merge into that of the whole, and the share of one text that
-stands in another can be told between texts of very unequal length.
+stands in another can be told between texts of very unequal length. The fraction is the whole
+space unless a caller asks for less, so that texts of a few words are told as surely as long ones.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 #: Consecutive words in a shingle.
 SHINGLE_WORDS = 5
-#: One in so many hashes is kept.
-KEEP_ONE_IN = 16
+#: One in so many hashes is kept. Above 1, texts with few shingles may keep none that they share.
+KEEP_ONE_IN = 1
 _HASHES = 1 << 32
 
 
@@ -31,7 +32,9 @@ def shingle_hashes(words: Column, size: int = SHINGLE_WORDS) -> Column:
 
 def threshold(hashes: Column, one_in: int = KEEP_ONE_IN) -> Column:
     """The fingerprint of a set of hashes: those below the threshold, in order; the smallest if none is."""
-    low = F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < _HASHES // one_in)))
+    if one_in == 1:
+        return F.sort_array(F.array_distinct(hashes))
+    low = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < _HASHES // one_in)))
     return F.when((F.size(low) > 0) | (F.size(hashes) == 0), low).otherwise(F.array(F.array_min(hashes)))
 
 
@@ -51,7 +54,7 @@ def containment(a: Column, b: Column) -> Column:
 
 def as_text(hashes: Column) -> Column:
     """A fingerprint as text: its hashes in order, eight hexadecimal digits each."""
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
 
 
 def with_next_row(docs: DataFrame, columns: dict[str, str], key: str = "doc_id", tie: str = "text", parts: int | None = None) -> DataFrame:
@@ -91,7 +94,8 @@ def fingerprinted(docs: DataFrame, text: str, name: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of each document and of its text with the latter half taken from the next document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next_row(fingerprinted(docs, "text", "kept"), {"next_text": "text", "next_kept": "kept"})
+    # Fingerprints take more room than their texts, so the next row's is made again instead of moved.
+    paired = fingerprinted(fingerprinted(with_next_row(docs, {"next_text": "text"}), "text", "kept"), "next_text", "next_kept")
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = paired.select(
         "doc_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoreline.llm import fingerprints, stages, toxicity, url_filter
@@ -65,6 +66,24 @@ def test_fingerprints_merge_and_estimate_containment(spark):
     assert np.allclose(near[:5], [1, 0, 1, 1, 0], atol=0.05) and near[5]
 
 
+def test_containment_of_short_texts_is_that_of_their_shingles(spark):
+    pick = random.Random(6)
+
+    def shingles(text: str) -> set[tuple]:
+        w = text.split()
+        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))}
+
+    rows = []
+    for n in range(5, 101):
+        part = [str(pick.random()) for _ in range(n)]
+        rest = [str(pick.random()) for _ in range(200)]
+        rows += [(" ".join(part), " ".join(rest[:100] + part + rest[100:])), (" ".join(part), " ".join(part[: n - n // 2] + rest[: n // 2]))]
+    pairs = fingerprints.fingerprinted(fingerprints.fingerprinted(spark.createDataFrame(rows, "a string, b string"), "a", "kept_a"), "b", "kept_b")
+    for a, b, near in pairs.select("a", "b", fingerprints.containment(F.col("kept_a"), F.col("kept_b"))).collect():
+        a, b = shingles(a), shingles(b)
+        assert near == pytest.approx(len(a & b) / min(len(a), len(b)))
+
+
 def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     pick = random.Random(8)
     clean = " ".join(str(pick.random()) for _ in range(60))
