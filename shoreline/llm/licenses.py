@@ -1,9 +1,9 @@
 """Finding license notices in texts, also where words were changed, added or left out.
 
-Each notice is fingerprinted by winnowing: of every three neighbouring three-word shingles,
-the one with the smallest hash goes into an index. A run of five words that a text shares
-with a notice holds an indexed shingle, which names the notice and where to align it. The
-alignment, within a narrow band, tells how much of the notice is there and where it stands.
+Every three-word shingle of each notice goes into an index, and every pair of words of the
+shortest notices. A shingle that a text shares with a notice names the notice and where to
+align it. The alignment, within a narrow band, tells how much of the notice is there and
+where it stands.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ NOTICES = {
     "MIT grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
 }
 SHINGLE_WORDS = 3
-WINNOW = 3
+#: Notices up to this length are known by pairs: if a quarter of their words change, no longer run may stay whole.
+PAIRED_WORDS = 8
 #: Words by which an alignment may shift to either side.
 BAND = 6
 #: The least share of a notice's words that counts as a find.
@@ -43,24 +44,20 @@ SLICE_BYTES = 2_000_000
 class NoticeIndex:
     names: list[str]
     words: list[np.ndarray]
+    sizes: list[int]
     fingerprints: np.ndarray
     notice: np.ndarray
     position: np.ndarray
 
 
 def index_notices(notices: dict[str, str]) -> NoticeIndex:
-    """The inverted index over the notices' winnowed fingerprints; a notice without words is left out."""
+    """The inverted index over the notices' shingles; a notice without words is left out."""
     data, offsets = text_buffer(pa.array(notices.values(), pa.string()))
     _, _, hashes, first = words(data, offsets, ALPHANUMERIC)
     kept = [(name, hashes[a:b]) for name, a, b in zip(notices, first, first[1:]) if b > a]
-    entries = []
-    for notice, (_, own) in enumerate(kept):
-        marks = shingles(own, SHINGLE_WORDS)
-        for at in range(max(1, len(marks) - WINNOW + 1)):
-            lowest = at + int(marks[at : at + WINNOW].argmin())
-            entries.append((marks[lowest], notice, lowest))
-    entries = sorted(set(entries))
-    return NoticeIndex([n for n, _ in kept], [w for _, w in kept], *(np.array([e[k] for e in entries], t) for k, t in enumerate((np.uint64, np.int64, np.int64))))
+    sizes = [min(len(own), 2 if len(own) <= PAIRED_WORDS else SHINGLE_WORDS) for _, own in kept]
+    entries = sorted((mark, notice, at) for notice, (_, own) in enumerate(kept) for at, mark in enumerate(shingles(own, sizes[notice])))
+    return NoticeIndex([n for n, _ in kept], [w for _, w in kept], sorted(set(sizes)), *(np.array([e[k] for e in entries], t) for k, t in enumerate((np.uint64, np.int64, np.int64))))
 
 
 def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -88,12 +85,20 @@ def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, i
     return count, -start, -start - length - 1
 
 
+def shared_shingles(hashes: np.ndarray, index: NoticeIndex) -> Iterator[tuple[int, int, int]]:
+    """The notices' shingles that stand in a text: notice, place in the text, place in the notice."""
+    for size in index.sizes:
+        marks = shingles(hashes, size)
+        low = np.searchsorted(index.fingerprints, marks)
+        high = np.searchsorted(index.fingerprints, marks, side="right")
+        for at in np.flatnonzero(high > low).tolist():
+            for e in range(low[at], high[at]):
+                yield int(index.notice[e]), at, int(index.position[e])
+
+
 def find_notices(hashes: np.ndarray, index: NoticeIndex) -> Iterator[tuple[str, float, int, int]]:
     """Notices in one text given by its words: name, share of the notice, first and last word."""
-    marks = shingles(hashes, SHINGLE_WORDS)
-    low = np.searchsorted(index.fingerprints, marks)
-    high = np.searchsorted(index.fingerprints, marks, side="right")
-    found = sorted({(int(index.notice[e]), int(at - index.position[e])) for at in np.flatnonzero(high > low) for e in range(low[at], high[at])})
+    found = sorted({(notice, at - position) for notice, at, position in shared_shingles(hashes, index)})
     aligned = None
     for notice, shift in found:
         # Shingles within one band belong to one alignment.
@@ -120,10 +125,13 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
         for a, b in slices(offsets, SLICE_BYTES):
             start, end, hashes, first = words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], ALPHANUMERIC)
             # Most texts share no shingle with any notice: one look at all of them tells.
-            known = np.isin(shingles(hashes, SHINGLE_WORDS), index.fingerprints)
+            known = np.zeros(len(hashes), dtype=bool)
+            for size in index.sizes:
+                marks = shingles(hashes, size)
+                known[: len(marks)] |= np.isin(marks, index.fingerprints)
             near = np.concatenate([[0], np.cumsum(known)])
             for k, (one, last) in enumerate(zip(first, first[1:])):
-                finds = find_notices(hashes[one:last], index) if last - one < SHINGLE_WORDS or near[min(last, len(near) - 1)] > near[min(one, len(near) - 1)] else ()
+                finds = find_notices(hashes[one:last], index) if near[last] > near[one] else ()
                 base = offsets[a + k] - offsets[a]
                 rows = [{"name": n, "coverage": c, "start": int(start[one + f] - base), "end": int(end[one + t] - base)} for n, c, f, t in finds]
                 out.append(sorted(rows, key=lambda r: (r["start"], r["name"])))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from shoreline.llm import decontamination, jaccard_join, licenses, suffix_dedup
-from shoreline.llm.hashing import text_buffer
+from shoreline.llm.hashing import ALPHANUMERIC, text_buffer, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -114,3 +114,16 @@ def test_license_notices(spark):
     assert [[(n.name, n.coverage) for n in r.notices] for r in found] == [[("MIT", 1.0)], [("Apache-2.0", 1.0)], [], [], []]
     start, end = found[0].notices[0].start, found[0].notices[0].end
     assert rows[0][1].encode()[start:end] == b"released under the mit license"
+
+
+def word_hashes(text: str) -> np.ndarray:
+    return words(*text_buffer(pa.array([text])), ALPHANUMERIC)[2]
+
+
+def test_license_notices_with_any_one_word_changed():
+    index = licenses.index_notices(licenses.NOTICES)
+    for name, notice in zip(index.names, index.words):
+        for k in range(len(notice)):
+            text = np.concatenate([word_hashes("some words before"), notice[:k], word_hashes("changed"), notice[k + 1 :], word_hashes("and after")])
+            count, first, last = licenses.align(notice, text, 3)
+            assert (name, count / len(notice), first, last) in set(licenses.find_notices(text, index)), (name, k)
