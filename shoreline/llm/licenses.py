@@ -8,6 +8,7 @@ where it stands.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,22 +67,26 @@ def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, i
     Word ``i`` of the notice may meet words ``i + shift - BAND`` to ``i + shift + BAND``. Of
     equally good alignments, the shortest counts.
     """
-    none = (0, 0, 0)
+    none = (0, 0)
     width = 2 * BAND + 1
-    # (words matched, minus the span's length, minus its start), so that the largest is the best.
+    # Words matched up to each place, and the latest start that allows as many.
     best = [none] * (width + 1)
+    # (words matched, minus the span's length, minus its start), so that the largest is the best.
+    top = (0, 0, 0)
+    text = text.tolist()
     for i, word in enumerate(notice.tolist()):
         row = []
         for b in range(width):
             at = i + shift + b - BAND
             choice = max(best[b + 1], row[-1] if row else none)
             if 0 <= at < len(text) and text[at] == word:
-                count, _, start = best[b]
-                start = start if count else -at
-                choice = max(choice, (count + 1, -(at + start + 1), start))
+                count, start = best[b]
+                start = start if count else at
+                choice = max(choice, (count + 1, start))
+                top = max(top, (count + 1, start - at - 1, -start))
             row.append(choice)
         best = [*row, none]
-    count, length, start = max(best)
+    count, length, start = top
     return count, -start, -start - length - 1
 
 
@@ -96,17 +101,40 @@ def shared_shingles(hashes: np.ndarray, index: NoticeIndex) -> Iterator[tuple[in
                 yield int(index.notice[e]), at, int(index.position[e])
 
 
+def places(notice: np.ndarray, text: np.ndarray, shared: list[tuple[int, int]], low: int = 0, high: int | None = None) -> Iterator[tuple[int, int, int]]:
+    """Each place of ``notice`` in ``text[low:high]``: words matched, first and last word. Places do not overlap.
+
+    ``shared`` holds the shingles that both have, in order: place in the text, place in the notice.
+    """
+    high = len(text) if high is None else high
+    least = LEAST_COVERAGE * len(notice)
+    tried = set()
+    for k, (at, position) in enumerate(shared):
+        shift = at - position
+        while low <= at < high and (low, shift) not in tried:
+            tried.add((low, shift))
+            start = max(low, shift - BAND)
+            near = text[start : min(high, shift + len(notice) + BAND)]
+            # No alignment matches more words than stand there in any order.
+            if np.isin(notice, near).sum() < least:
+                break
+            count, first, last = align(notice, near, shift - start)
+            if count < least:
+                break
+            if at < start + first:
+                # A fuller copy was found first; the shingle may belong to another one before it.
+                yield from places(notice, text, shared[k : bisect_left(shared, (start + first,))], low, start + first)
+            yield count, start + first, start + last
+            low = start + last + 1
+
+
 def find_notices(hashes: np.ndarray, index: NoticeIndex) -> Iterator[tuple[str, float, int, int]]:
     """Notices in one text given by its words: name, share of the notice, first and last word."""
-    found = sorted({(notice, at - position) for notice, at, position in shared_shingles(hashes, index)})
-    aligned = None
-    for notice, shift in found:
-        # Shingles within one band belong to one alignment.
-        if aligned and aligned[0] == notice and shift - aligned[1] <= BAND:
-            continue
-        aligned = (notice, shift)
-        count, first, last = align(index.words[notice], hashes, shift)
-        if count >= LEAST_COVERAGE * len(index.words[notice]):
+    shared: dict[int, list[tuple[int, int]]] = {}
+    for notice, at, position in sorted(shared_shingles(hashes, index)):
+        shared.setdefault(notice, []).append((at, position))
+    for notice, found in shared.items():
+        for count, first, last in places(index.words[notice], hashes, found):
             yield index.names[notice], count / len(index.words[notice]), first, last
 
 

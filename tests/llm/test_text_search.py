@@ -127,3 +127,13 @@ def test_license_notices_with_any_one_word_changed():
             text = np.concatenate([word_hashes("some words before"), notice[:k], word_hashes("changed"), notice[k + 1 :], word_hashes("and after")])
             count, first, last = licenses.align(notice, text, 3)
             assert (name, count / len(notice), first, last) in set(licenses.find_notices(text, index)), (name, k)
+
+
+def test_license_notices_one_after_another():
+    index = licenses.index_notices(licenses.NOTICES)
+    for name, notice in licenses.NOTICES.items():
+        own = word_hashes(notice)
+        text = np.concatenate([own, own[:2], word_hashes("changed"), own[3:], own])
+        n = len(own)
+        found = [f[1:] for f in licenses.find_notices(text, index) if f[0] == name]
+        assert found == [(1, 0, n - 1), ((n - 1) / n, n, 2 * n - 1), (1, 2 * n, 3 * n - 1)]
