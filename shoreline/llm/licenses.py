@@ -3,14 +3,17 @@
 Every three-word shingle of each notice goes into an index, and every pair of words of the
 shortest notices. A shingle that a text shares with a notice names the notice and where to
 align it. The alignment, within a narrow band, tells how much of the notice is there and
-where it stands.
+where it stands. Full license texts are aligned part by part, so that the band can follow
+what was added or left out.
 """
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from shoreline.llm.arrow import with_arrow_columns
 from shoreline.llm.hashing import ALPHANUMERIC, shingles, slices, text_buffer, words
 
-#: Notices of widely used public licenses.
+#: Notices and full texts of widely used public licenses; ``licenses.json`` holds further ones.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -30,6 +33,7 @@ NOTICES = {
     "GPL-3.0 header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "MIT": "Released under the MIT License.",
     "MIT grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+    **json.loads(files(__package__).joinpath("licenses.json").read_text("utf-8")),
 }
 SHINGLE_WORDS = 3
 #: Notices up to this length are known by pairs: if a quarter of their words change, no longer run may stay whole.
@@ -38,16 +42,26 @@ PAIRED_WORDS = 8
 BAND = 6
 #: The least share of a notice's words that counts as a find.
 LEAST_COVERAGE = 0.75
+#: Longer notices are aligned in parts of at most so many words.
+PART_WORDS = 100
+#: The least share of a part's words that counts towards its notice.
+LEAST_PART = 0.5
+#: A text with a smaller share of a long notice's shingles is not aligned with it.
+LEAST_SHARED = 0.1
 SLICE_BYTES = 2_000_000
 
 
 @dataclass(frozen=True)
 class NoticeIndex:
+    """Notices by name and number of words, their parts with the notice of each, and the parts' shingles."""
+
     names: list[str]
+    lengths: list[int]
     words: list[np.ndarray]
+    owner: np.ndarray
     sizes: list[int]
     fingerprints: np.ndarray
-    notice: np.ndarray
+    part: np.ndarray
     position: np.ndarray
 
 
@@ -56,9 +70,18 @@ def index_notices(notices: dict[str, str]) -> NoticeIndex:
     data, offsets = text_buffer(pa.array(notices.values(), pa.string()))
     _, _, hashes, first = words(data, offsets, ALPHANUMERIC)
     kept = [(name, hashes[a:b]) for name, a, b in zip(notices, first, first[1:]) if b > a]
-    sizes = [min(len(own), 2 if len(own) <= PAIRED_WORDS else SHINGLE_WORDS) for _, own in kept]
-    entries = sorted((mark, notice, at) for notice, (_, own) in enumerate(kept) for at, mark in enumerate(shingles(own, sizes[notice])))
-    return NoticeIndex([n for n, _ in kept], [w for _, w in kept], sorted(set(sizes)), *(np.array([e[k] for e in entries], t) for k, t in enumerate((np.uint64, np.int64, np.int64))))
+    cut = [np.array_split(own, -(-len(own) // PART_WORDS)) for _, own in kept]
+    parts = [part for own in cut for part in own]
+    sizes = [min(len(part), 2 if len(part) <= PAIRED_WORDS else SHINGLE_WORDS) for part in parts]
+    entries = sorted((mark, part, at) for part, own in enumerate(parts) for at, mark in enumerate(shingles(own, sizes[part])))
+    return NoticeIndex(
+        [name for name, _ in kept],
+        [len(own) for _, own in kept],
+        parts,
+        np.repeat(np.arange(len(kept)), [len(own) for own in cut]),
+        sorted(set(sizes)),
+        *(np.array([e[k] for e in entries], t) for k, t in enumerate((np.uint64, np.int64, np.int64))),
+    )
 
 
 def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -90,24 +113,33 @@ def align(notice: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int, i
     return count, -start, -start - length - 1
 
 
-def shared_shingles(hashes: np.ndarray, index: NoticeIndex) -> Iterator[tuple[int, int, int]]:
-    """The notices' shingles that stand in a text: notice, place in the text, place in the notice."""
+def shared_shingles(hashes: np.ndarray, index: NoticeIndex) -> dict[int, list[tuple[int, int]]]:
+    """The shingles that a text shares with each part of a notice, in order: place in the text, place in the part."""
+    at, entry = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for size in index.sizes:
         marks = shingles(hashes, size)
         low = np.searchsorted(index.fingerprints, marks)
-        high = np.searchsorted(index.fingerprints, marks, side="right")
-        for at in np.flatnonzero(high > low).tolist():
-            for e in range(low[at], high[at]):
-                yield int(index.notice[e]), at, int(index.position[e])
+        n = np.searchsorted(index.fingerprints, marks, side="right") - low
+        at.append(np.repeat(np.arange(len(marks)), n))
+        entry.append(np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n))
+    at, entry = np.concatenate(at), np.concatenate(entry)
+    there = np.bincount(index.owner[index.part[np.unique(entry)]], minlength=len(index.names))
+    lengths = np.array(index.lengths)
+    near = (lengths <= PART_WORDS) | (there >= LEAST_SHARED * lengths)
+    kept = near[index.owner[index.part[entry]]]
+    shared: dict[int, list[tuple[int, int]]] = {}
+    for part, place, position in sorted(zip(index.part[entry[kept]].tolist(), at[kept].tolist(), index.position[entry[kept]].tolist())):
+        shared.setdefault(part, []).append((place, position))
+    return shared
 
 
-def places(notice: np.ndarray, text: np.ndarray, shared: list[tuple[int, int]], low: int = 0, high: int | None = None) -> Iterator[tuple[int, int, int]]:
-    """Each place of ``notice`` in ``text[low:high]``: words matched, first and last word. Places do not overlap.
+def places(notice: np.ndarray, text: np.ndarray, shared: list[tuple[int, int]], share: float = LEAST_COVERAGE, low: int = 0, high: int | None = None) -> Iterator[tuple[int, int, int]]:
+    """Each place in ``text[low:high]`` with at least a ``share`` of ``notice``: words matched, first and last word. Places do not overlap.
 
     ``shared`` holds the shingles that both have, in order: place in the text, place in the notice.
     """
     high = len(text) if high is None else high
-    least = LEAST_COVERAGE * len(notice)
+    least = share * len(notice)
     tried = set()
     for k, (at, position) in enumerate(shared):
         shift = at - position
@@ -123,19 +155,56 @@ def places(notice: np.ndarray, text: np.ndarray, shared: list[tuple[int, int]],
                 break
             if at < start + first:
                 # A fuller copy was found first; the shingle may belong to another one before it.
-                yield from places(notice, text, shared[k : bisect_left(shared, (start + first,))], low, start + first)
+                yield from places(notice, text, shared[k : bisect_left(shared, (start + first,))], share, low, start + first)
             yield count, start + first, start + last
             low = start + last + 1
 
 
+def joined(parts: list[tuple[int, int, int, int]], least: float) -> Iterator[tuple[int, int, int]]:
+    """Runs of a notice's parts in its order that match ``least`` words or more: words matched, first and last word.
+
+    ``parts`` holds the first word, part number, words matched and last word of each, in order.
+    """
+    rest = [parts]
+    while rest:
+        own = rest.pop()
+        # For each part, the most words matched by a run that it ends, and the latest start of such a run.
+        best: dict[int, tuple[int, int]] = {}
+        top = (0, 0, 0)
+        for k, (_, part, count, _) in enumerate(own):
+            words_before, start = max((run for p, run in best.items() if p < part), default=(0, k))
+            best[part] = max(best.get(part, (0, 0)), (words_before + count, start))
+            top = max(top, (words_before + count, start - k, -start))
+        count, length, start = top
+        if own and count >= least:
+            start, end = -start, -start - length
+            yield count, own[start][0], own[end][3]
+            rest += [own[:start], own[end + 1 :]]
+
+
 def find_notices(hashes: np.ndarray, index: NoticeIndex) -> Iterator[tuple[str, float, int, int]]:
-    """Notices in one text given by its words: name, share of the notice, first and last word."""
-    shared: dict[int, list[tuple[int, int]]] = {}
-    for notice, at, position in sorted(shared_shingles(hashes, index)):
-        shared.setdefault(notice, []).append((at, position))
-    for notice, found in shared.items():
-        for count, first, last in places(index.words[notice], hashes, found):
-            yield index.names[notice], count / len(index.words[notice]), first, last
+    """Notices in one text given by its words: name, share of the notice, first and last word.
+
+    Licenses share much of their wording. Of notices found in the same place, one that fits
+    less well than a longer find, for words that it lacks or has too many, is left out.
+    """
+    parts: dict[int, list[tuple[int, int, int, int]]] = {}
+    for part, shared in shared_shingles(hashes, index).items():
+        notice = int(index.owner[part])
+        share = LEAST_COVERAGE if index.lengths[notice] <= PART_WORDS else LEAST_PART
+        parts.setdefault(notice, []).extend((first, part, count, last) for count, first, last in places(index.words[part], hashes, shared, share))
+    found = []
+    for notice, own in parts.items():
+        length = index.lengths[notice]
+        for count, first, last in ((c, f, t) for f, _, c, t in own) if length <= PART_WORDS else joined(sorted(own), LEAST_COVERAGE * length):
+            fit = count / max(length, last - first + 1)
+            found.append((count * fit, fit, index.names[notice], count / length, first, last))
+    best = np.zeros(len(hashes)) if found else None
+    for _, fit, name, coverage, first, last in sorted(found, reverse=True):
+        here = best[first : last + 1]
+        if here.max() <= fit:
+            yield name, coverage, first, last
+            np.maximum(here, fit, out=here)
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text: str = "text") -> DataFrame:

@@ -121,19 +121,42 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def test_license_notices_with_any_one_word_changed():
-    index = licenses.index_notices(licenses.NOTICES)
-    for name, notice in zip(index.names, index.words):
+    for name, text in licenses.NOTICES.items():
+        notice = word_hashes(text)
+        if len(notice) > licenses.PART_WORDS:
+            continue
+        index = licenses.index_notices({name: text})
         for k in range(len(notice)):
             text = np.concatenate([word_hashes("some words before"), notice[:k], word_hashes("changed"), notice[k + 1 :], word_hashes("and after")])
             count, first, last = licenses.align(notice, text, 3)
-            assert (name, count / len(notice), first, last) in set(licenses.find_notices(text, index)), (name, k)
+            assert list(licenses.find_notices(text, index)) == [(name, count / len(notice), first, last)], (name, k)
 
 
 def test_license_notices_one_after_another():
-    index = licenses.index_notices(licenses.NOTICES)
     for name, notice in licenses.NOTICES.items():
         own = word_hashes(notice)
-        text = np.concatenate([own, own[:2], word_hashes("changed"), own[3:], own])
         n = len(own)
-        found = [f[1:] for f in licenses.find_notices(text, index) if f[0] == name]
-        assert found == [(1, 0, n - 1), ((n - 1) / n, n, 2 * n - 1), (1, 2 * n, 3 * n - 1)]
+        if n > licenses.PART_WORDS:
+            continue
+        text = np.concatenate([own, own[:2], word_hashes("changed"), own[3:], own])
+        found = sorted(f[2:] + f[1:2] for f in licenses.find_notices(text, licenses.index_notices({name: notice})))
+        assert found == [(0, n - 1, 1), (n, 2 * n - 1, (n - 1) / n), (2 * n, 3 * n - 1, 1)], name
+
+
+def test_every_license_is_found_as_itself():
+    index = licenses.index_notices(licenses.NOTICES)
+    pick = random.Random(4)
+    for name, notice in licenses.NOTICES.items():
+        own = word_hashes(notice)
+        found = {f[0]: f[1:] for f in licenses.find_notices(np.concatenate([word_hashes("some words before"), own, word_hashes("and after")]), index)}
+        assert found[name] == (1, 3, len(own) + 2), name
+        if len(own) > licenses.PART_WORDS:
+            # Every twentieth word is left out, doubled or replaced.
+            altered = [w for k, w in enumerate(own) for w in (pick.choice([[], [w, w], [np.uint64(k)]]) if k % 20 == 10 else [w])]
+            assert name in {f[0] for f in licenses.find_notices(np.array(altered, np.uint64), index)}, name
+
+
+def test_licenses_beyond_the_common_notices(spark):
+    texts = ["Released under the BSD License", "subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at mozilla.org/MPL/2.0", licenses.NOTICES["ISC text"], "Licensed under CC BY-NC 4.0.", "a plain text"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[n.name for n in r.notices] for r in found] == [["BSD"], ["MPL-2.0 header"], ["ISC text"], ["CC-BY-NC-4.0"], []]
