@@ -9,7 +9,6 @@ from shoreline.functions.cleaning import trim_blanks
 from shoreline.functions.timing import wall_seconds
 from shoreline.operators.quarantine import split_valid, with_reasons
 from shoreline.operators.sequence import previous_in_order
-from shoreline.operators.sketches import heavy_hitters
 from shoreline.plans.current import CURRENT_ORDERS_CTE, current_orders, typed_drops
 from shoreline.plans.raw_checks import RAW_ORDER_COLUMNS
 from shoreline.plans.sql_rules import clean_sql, typed_select_sql, typed_sql
@@ -179,21 +178,16 @@ APPROX_DISTINCT_USERS_DAILY_EXACT_SQL = f"""WITH t AS ({typed_select_sql(ORDER_I
 SELECT date, count(DISTINCT user_id) AS users FROM t WHERE date IS NOT NULL GROUP BY 1"""
 
 
-# Heavy-hitter bounds: report products above 0.75% of lines, with counters sized so
-# every estimate is within 0.05% of all lines. Every product above 1% is then
-# reported, and none at or below 0.5%.
+#: Products above this share of all lines are reported.
 HEAVY_SHARE = 0.0075
-HEAVY_COUNTERS = 2000
 
 
 def approx_heavy_products(spark: SparkSession, tables: str) -> DataFrame:
-    """Products on more than about 1% of raw order lines, counted with small per-task summaries."""
+    """Products on more than 0.75% of raw order lines, with their exact number of lines."""
     rows = read_table(spark, tables, "order_item_drops").select(trim_blanks(F.col("product_id")).alias("product_id"))
-    estimates, total = heavy_hitters(rows, "product_id", HEAVY_COUNTERS)
-    n = total.first()["n"] or 0
-    return estimates.where(F.col("estimate") > F.lit(HEAVY_SHARE * n)).select(
-        F.col("item").alias("product_id"), F.col("estimate").cast("bigint").alias("rows_estimate")
-    )
+    counts = rows.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count("*").alias("rows_estimate"))
+    total = counts.agg(F.sum("rows_estimate").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("rows_estimate") > HEAVY_SHARE * F.col("_total")).drop("_total")
 
 
 APPROX_HEAVY_PRODUCTS_EXACT_SQL = """

@@ -47,3 +47,9 @@ def test_heavy_products_bounds(spark, tables):
     for p, est in got.items():
         assert true[p] > 0.005 * n
         assert abs(est - true[p]) <= 0.001 * n
+
+
+def test_heavy_products_are_counted_exactly_among_many(spark, tmp_path):
+    rows = [(f"p{i}",) for i in range(5000)] + [("heavy",)] * 300 + [(None,)] * 50
+    spark.createDataFrame(rows, "product_id string").coalesce(1).write.parquet(f"{tmp_path}/order_item_drops.parquet")
+    assert [tuple(r) for r in q.approx_heavy_products(spark, str(tmp_path)).collect()] == [("heavy", 300)]
