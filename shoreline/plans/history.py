@@ -135,8 +135,8 @@ def catalog_snapshot_removals(spark: SparkSession, tables: str) -> DataFrame:
     """Products an overwrite snapshot of the catalog would delete: carried earlier, absent from it.
 
     A product is a candidate for every snapshot taken after the first products run
-    whose file carried it. Snapshots and files are numbered along one time line (a
-    window over files, not rows), so candidates come from an equi-join on snapshot
+    whose file carried it. Snapshots and files are numbered along one time line, day
+    by day, so candidates come from an equi-join on snapshot
     number instead of a time-range join.
     """
     runs = read_table(spark, tables, "load_runs").where(F.col("table_name") == "products")
@@ -153,8 +153,14 @@ def catalog_snapshot_removals(spark: SparkSession, tables: str) -> DataFrame:
     events = snapshots.select(F.lit(0).alias("_kind"), F.col("snapshot_file").alias("_name"), "_t").unionByName(
         files.select(F.lit(1).alias("_kind"), F.col("_file").alias("_name"), "_t")
     )
-    line = Window.orderBy("_t", "_kind", "_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = events.withColumn("_snap_no", F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(line))
+    # Events are numbered within their day, after the snapshots of all days before; those without a time come first.
+    day = F.coalesce(F.floor(F.col("_t").cast("timestamp").cast("long") / 86400), F.lit(-(1 << 62)))
+    events = events.withColumn("_day", day)
+    snapshot = F.when(F.col("_kind") == 0, 1).otherwise(0)
+    per_day = events.groupBy("_day").agg(F.sum(snapshot).alias("_n"))
+    before = per_day.select("_day", (F.sum("_n").over(Window.orderBy("_day")) - F.col("_n")).alias("_before"))
+    line = Window.partitionBy("_day").orderBy("_t", "_kind", "_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = events.join(before, "_day").withColumn("_snap_no", F.col("_before") + F.sum(snapshot).over(line))
     snap_no = numbered.where(F.col("_kind") == 0).select(F.col("_name").alias("snapshot_file"), "_snap_no")
     # A file at position k precedes snapshots k+1.. (those strictly after it in time).
     file_no = numbered.where(F.col("_kind") == 1).select(F.col("_name").alias("_file"), F.col("_snap_no").alias("_k"))

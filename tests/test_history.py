@@ -19,3 +19,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_catalog_snapshots_are_numbered_day_by_day(spark, tables):
+    plan = h.catalog_snapshot_removals(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(_day#" in plan and "windowspecdefinition(_t#" not in plan
