@@ -11,6 +11,8 @@ or file holding a large share of rows is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,16 +51,16 @@ def file_verdicts(typed_rows: DataFrame, listing: DataFrame, spec: TableSpec) ->
     )
 
 
-def fold_batches(typed_rows: DataFrame, batch_order: DataFrame, spec: TableSpec) -> DataFrame:
+def fold_batches(typed_rows: DataFrame, batch_order: DataFrame, spec: TableSpec, place: Sequence[Column] = ()) -> DataFrame:
     """Apply accepted batches in order: per key, the row of the last batch carrying it.
 
     ``batch_order`` has ``path`` and ``_order`` (a comparable column; greater applies
-    later) for the accepted files only. Within a batch, the greatest row by the spec
-    columns as text is the one kept by deduplication.
+    later) for the accepted files only. Within a batch, the last row by ``place`` is the one
+    kept by deduplication, then the greatest by the spec columns as text.
     """
     rows = keyed_rows(typed_rows, spec).join(batch_order, F.col("source_file") == F.col("path"))
     shown = [c for c in spec.names if c not in spec.keys]
-    best = rows.groupBy(*spec.keys).agg(F.max(winner_struct([F.col("_order")], shown)).alias("_best"))
+    best = rows.groupBy(*spec.keys).agg(F.max(winner_struct([F.col("_order"), *place], shown)).alias("_best"))
     values = dict(zip(shown, winner_columns(rows, "_best", shown)))
     return best.select(*[F.col(c) if c in spec.keys else values[c] for c in spec.names])
 

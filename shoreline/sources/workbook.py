@@ -28,8 +28,8 @@ def kind_of(workbook: Column) -> Column:
     return F.when(name.startswith("order_items_"), F.lit("order_items")).when(name.startswith("orders_"), F.lit("orders"))
 
 
-def align_sheets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Data rows placed under their sheet's header names: ``workbook``, ``sheet``, ``row_no``, ``columns``.
+def align_sheets(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Data rows placed under their sheet's header names: ``workbook``, ``sheet``, ``row_no``, ``keep``, ``columns``.
 
     A name the sheet lacks gives null, as does a cell past the end of a short row;
     cells beyond the header are ignored; rows whose cells are all null are dropped;
@@ -44,7 +44,7 @@ def align_sheets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(F.array_position("_names", c) > 0, F.try_element_at("cells", F.array_position("_names", c).cast("int"))).alias(c)
         for c in columns
     ]
-    return joined.select("workbook", "sheet", F.col("row_no").cast("int").alias("row_no"), *picked)
+    return joined.select("workbook", "sheet", F.col("row_no").cast("int").alias("row_no"), *keep, *picked)
 
 
 # Day serials of the years 1 to 9999; a number beyond them is no date.
