@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.session import checkpoint_root
-from shoreline.sources.tables import read_stored, replace_partitions
+from shoreline.sources.tables import finish_replace, read_stored, replace_partitions
 from shoreline.spec import TableSpec
 
 
@@ -93,6 +93,7 @@ def upsert_table(
     neither checkpointed again nor checked.
     """
     part = spec.partition_by
+    finish_replace(spark, path, spec)
     # The source feeds the key check, the touched partitions and the merge: compute
     # it once and cut its lineage (a reliable checkpoint in the shared folder).
     if not prepared:

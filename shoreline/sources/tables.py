@@ -92,22 +92,61 @@ def replace_partitions(
     overwrite; each touched partition absent from the staged output is overwritten
     with no rows through a temporary catalog entry over the folder, which removes
     its files. Staged partitions are found from the staged folder names, not a scan.
+    After a stop in between, ``finish_replace`` does the rest.
     """
-    part = spec.partition_by
     staged = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    _writer(df.select(*spec.names), part).mode("overwrite").parquet(staged)
+    _writer(df.select(*spec.names), spec.partition_by).mode("overwrite").parquet(staged)
+    # From here on the staged rows are whole; a stop leaves them to ``finish_replace``.
+    _mark(spark, f"{staged}/{READY}", "\n".join(_partition_text(v, spec) for v in touched))
+    _swap_in(spark, staged, path, spec)
+    _remove_own_folder(spark, staged)
+
+
+READY, DONE = "_READY", "_DONE"
+
+
+def _mark(spark: SparkSession, file: str, text: str = "") -> None:
+    jpath, fs = _hadoop_path(spark, file)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _marked(spark: SparkSession, file: str) -> list[str]:
+    jpath, fs = _hadoop_path(spark, file)
+    size = fs.getFileStatus(jpath).getLen()
+    stream = fs.open(jpath)
+    text = bytes(stream.readNBytes(size)).decode()
+    stream.close()
+    return text.split("\n") if text else []
+
+
+def _swap_in(spark: SparkSession, staged: str, path: str, spec: TableSpec) -> None:
+    """Put the staged partitions in place, and empty those marked as touched but not staged. Doing it twice changes nothing."""
     restaged = spark.read.schema(spec.schema).parquet(staged).select(*spec.names)
     (
-        _writer(restaged, part)
+        _writer(restaged, spec.partition_by)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
     )
     present = _staged_values(spark, staged, spec)
-    emptied = [v for v in touched if _partition_text(v, spec) not in present]
+    emptied = [v for v in _marked(spark, f"{staged}/{READY}") if v not in present]
     if emptied:
-        _empty_partitions(spark, path, spec, emptied)
-    _remove_own_folder(spark, staged)
+        _empty_partitions(spark, path, spec, [None if v == _NULL_PARTITION else v for v in emptied])
+
+
+def finish_replace(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Complete a partition replace that a stop cut off, so that no rows are missing from the table at ``path``.
+
+    Call it before the table is read for its next change. The staged copy stays, marked as done.
+    """
+    jpath, fs = _hadoop_path(spark, f"{path.rstrip('/')}_staging_*")
+    for folder in fs.globStatus(jpath) or []:
+        staged = folder.getPath().toString()
+        if stored_exists(spark, f"{staged}/{READY}") and not stored_exists(spark, f"{staged}/{DONE}"):
+            _swap_in(spark, staged, path, spec)
+            _mark(spark, f"{staged}/{DONE}")
 
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

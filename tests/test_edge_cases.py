@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import typed
 from shoreline.operators.archive import archive_rows, manifest
+from shoreline.operators.merge import upsert_table
 from shoreline.operators.quality import CheckFailed, require_columns, require_not_null
 from shoreline.plans import quality_reports
 from shoreline.plans.batch import preview_rows
 from shoreline.sources.workbook import serial_date, serial_timestamp
-from shoreline.spec import ORDER_ITEMS, ORDERS
-from shoreline.sources.tables import read_stored, write_table
+from shoreline.spec import ORDER_ITEMS, ORDERS, PRODUCTS
+from shoreline.sources import tables
+from shoreline.sources.tables import read_stored
 from shoreline.streaming import quality
 from shoreline.streaming.ingest import state_spec
 
@@ -62,22 +65,44 @@ def test_streamed_quarantine_loads_exactly_the_valid_rows(spark, tmp_path):
 
 def test_daily_totals_after_a_stop_between_upsert_and_totals(spark, tmp_path, monkeypatch):
     second = FILE.replace("drop_1_1", "drop_2_2")
-    inventory = listing(spark, FILE, second)
+    inventory = listing(spark, FILE, second, FILE.replace("drop_1_1", "drop_3_3"))
     handle = quality.totals_handler(spark, inventory, f"{tmp_path}/current", f"{tmp_path}/totals")
     handle(orders(spark, [("1", "u", "2025-04-01 10:00:00", "5.00")]), inventory.where(F.col("path") == FILE), 0)
-    moved = orders(spark, [("1", "u", "2025-04-02 10:00:00", "5.00")], second), inventory.where(F.col("path") == second), 1
+    kept = [("2", "v", "2025-04-01 11:00:00", "7.00"), ("3", "v", "2025-04-03 11:00:00", "1.00")]
+    handle(orders(spark, kept, second), inventory.where(F.col("path") == second), 1)
+    third = FILE.replace("drop_1_1", "drop_3_3")
+    moved = orders(spark, [("1", "u", "2025-04-02 10:00:00", "5.00"), ("3", "v", "2025-04-02 11:00:00", "1.00")], third), inventory.where(F.col("path") == third), 2
 
-    def stop(spark, df, path, *rest):
-        if path.endswith("totals"):
-            raise RuntimeError("stopped")
-        write_table(spark, df, path, *rest)
+    def stop(*_):
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
-        broken.setattr(quality, "write_table", stop)
+        broken.setattr(quality, "daily_summary", stop)
         handle(*moved)
-    handle(*moved)
-    totals = spark.read.parquet(f"{tmp_path}/totals").collect()
-    assert [(str(r.date), r.orders) for r in totals] == [("2025-04-02", 1)]
+    for _ in range(2):  # a replay, and another one after its success
+        handle(*moved)
+        totals = quality.read_totals(spark, f"{tmp_path}/totals").orderBy("date").collect()
+        assert [(str(r.date), r.orders, r.revenue) for r in totals] == [("2025-04-01", 1, 7.0), ("2025-04-02", 2, 6.0)]
+
+
+def test_a_stop_while_partitions_are_replaced_loses_no_rows(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "products")
+    rows = lambda *r: spark.createDataFrame([(str(i), d, "x", n) for i, d, n in r], PRODUCTS.schema)
+    tables.write_table(spark, rows((1, "a", "old"), (2, "a", "old"), (3, "b", "old")), path, PRODUCTS.partition_by)
+    change = rows((1, "a", "new"), (3, "a", "new"))
+
+    def stop(spark, staged, path, spec):
+        # The old partition is gone, the new one not yet there.
+        shutil.rmtree(f"{path}/department_id=a")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
+        broken.setattr(tables, "_swap_in", stop)
+        upsert_table(spark, path, change, PRODUCTS)
+    for later in (change, rows((4, "b", "new"))):
+        upsert_table(spark, path, later, PRODUCTS)
+    found = {r.product_id: (r.department_id, r.product_name) for r in tables.read_stored(spark, path, PRODUCTS).collect()}
+    assert found == {"1": ("a", "new"), "2": ("a", "old"), "3": ("a", "new"), "4": ("b", "new")}
 
 
 def test_archive_has_objects_without_rows(spark, tmp_path):
