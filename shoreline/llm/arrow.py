@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,10 +24,35 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def mapped(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str) -> DataFrame:
-    """``df.mapInArrow``, with each task's memory given back at its end."""
+_caches: list = []
+_kind: list[str] = []
+
+
+def worker_cache(make: Callable) -> Callable:
+    """``make``, whose last result stays in the Python worker while it runs tasks of one kind."""
+    _caches.append(lru_cache(maxsize=1)(make))
+    return _caches[-1]
+
+
+def begin_task(kind: str) -> None:
+    """Drop what this worker keeps for tasks of another kind."""
+    if _kind != [kind]:
+        for cache in _caches:
+            cache.cache_clear()
+        gc.collect()
+        give_back_memory()
+        _kind[:] = [kind]
+
+
+def mapped(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str, kind: str = "") -> DataFrame:
+    """``df.mapInArrow``, with each task's memory given back at its end.
+
+    Tasks whose functions stand in one module are of one kind and share what ``worker_cache`` keeps.
+    """
+    kind = kind or make.__module__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task(kind)
         yield from make(batches)
         give_back_memory()
 
@@ -50,4 +77,4 @@ def with_arrow_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatc
                 names=[*names, *(f.name for f in fields)],
             )
 
-    return mapped(df, run, T.StructType([*kept, *fields]))
+    return mapped(df, run, T.StructType([*kept, *fields]), make.__module__)

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm.arrow import with_arrow_columns
+from shoreline.llm.arrow import with_arrow_columns, worker_cache
 from shoreline.llm.hashing import slices, text_buffer
 from shoreline.llm.segments import BATCH_BYTES, Pieces, SegmentMemo, distinct_segments
 
@@ -34,7 +34,7 @@ _LAST = 1 << 60
 #: What stands before a word, and at a prefix that has no encoding.
 _START, _NONE = -2, -1
 #: Pairs of tokens that a worker remembers to fit or not, at most.
-PAIRS = 1 << 20
+PAIRS = 1 << 19
 
 
 def byte_letters() -> dict[int, str]:
@@ -83,7 +83,7 @@ class PrefixEncoder:
                 self.automaton.add_word(token, (i, len(token), Neighbours(self, i)))
         self.automaton.make_automaton()
         #: Words repeat between segments, with other signs around them.
-        self.packed = lru_cache(maxsize=1 << 18)(self._packed)
+        self.packed = lru_cache(maxsize=1 << 17)(self._packed)
         unletter = {c: b for b, c in self.letters.items()}
         self.bytes_of = {i: bytes(unletter[c] for c in t) if all(c in unletter for c in t) else t.encode() for t, i in ids.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
@@ -150,7 +150,7 @@ class PrefixEncoder:
         return [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def load_encoder(definition: str) -> PrefixEncoder:
     return PrefixEncoder(definition)
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import batched, chain
 from typing import Any
 
@@ -19,17 +18,21 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from shoreline.llm.arrow import worker_cache
+
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _RUN = re.compile(r"\s\s|\0")
-#: Segments that a worker remembers at most (about 80 MB); further ones are encoded again when they return.
-MEMO_ENTRIES = 400_000
+#: Memory that a worker's remembered segments take at most.
+MEMO_BYTES = 80_000_000
+#: What a remembered segment takes besides its text and its ids.
+ENTRY_BYTES = 160
 #: Bytes of text whose unknown segments are encoded together.
 BATCH_BYTES = 2_000_000
 #: Segments that one call encodes; the library's results are far larger than the ids in them.
 ENCODED_AT_ONCE = 4_000
 
 
-@lru_cache(maxsize=2)
+@worker_cache
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a definition file's text, without truncation or padding.
 
@@ -104,14 +107,18 @@ class Pieces:
 
 
 class SegmentMemo:
-    """What ``encode`` gives for each segment, remembered up to a bound.
+    """What ``encode`` gives for each segment, remembered within a bound of bytes.
+
+    Segments are kept in two generations. Once the younger one has taken half of the room, it
+    becomes the older one, whose segments are forgotten at the next turn unless they have come
+    again by then. So frequent segments stay, whenever they came first.
 
     ``special`` strings stand for tokens of their own wherever they occur; a text that
     holds one is cut around it first, and ``encode`` gets the string by itself.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Any]], special: tuple[str, ...] = (), entries: int = MEMO_ENTRIES):
-        self.encode, self.entries, self.known = encode, entries, {}
+    def __init__(self, encode: Callable[[list[str]], list[Any]], special: tuple[str, ...] = (), room: int = MEMO_BYTES):
+        self.encode, self.room, self.known, self.older, self.taken = encode, room, {}, {}, 0
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def segments(self, text: str) -> list[str]:
@@ -123,25 +130,30 @@ class SegmentMemo:
     def lookup(self, texts: list[str]) -> Iterator[Iterator[Any]]:
         """For each text, what its segments stand for, in order."""
         cut = [self.segments(text) for text in texts]
-        fresh = self._learn(set(chain.from_iterable(cut)))
+        self._learn(set(chain.from_iterable(cut)))
         for segments in cut:
             yield map(self.known.__getitem__, segments)
-        self._forget(fresh)
+        self._age()
 
     def values(self, segments: list[str]) -> list[Any]:
         """What each of ``segments``, all different, stands for."""
-        fresh = self._learn(set(segments))
+        self._learn(set(segments))
         found = [self.known[s] for s in segments]
-        self._forget(fresh)
+        self._age()
         return found
 
-    def _learn(self, segments: set[str]) -> list[str]:
-        fresh = list(segments.difference(self.known))
-        for some in batched(fresh, ENCODED_AT_ONCE):
-            self.known.update(zip(some, self.encode(list(some)), strict=True))
-        return fresh
-
-    def _forget(self, fresh: list[str]) -> None:
-        if len(self.known) > self.entries:
-            for s in fresh:
-                del self.known[s]
+    def _learn(self, segments: set[str]) -> None:
+        missing = segments.difference(self.known)
+        again = missing.intersection(self.older)
+        self._keep(again, map(self.older.__getitem__, again))
+        for some in batched(missing - again, ENCODED_AT_ONCE):
+            self._keep(some, self.encode(list(some)))
+
+    def _keep(self, segments: Collection[str], values: Iterable[Any]) -> None:
+        self.known.update(zip(segments, values, strict=True))
+        # Ids take about as much as their text.
+        self.taken += ENTRY_BYTES * len(segments) + 2 * sum(map(len, segments))
+
+    def _age(self) -> None:
+        if self.taken > self.room // 2:
+            self.older, self.known, self.taken = self.known, {}, 0

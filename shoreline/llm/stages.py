@@ -14,8 +14,10 @@ from shoreline.llm.arrow import with_arrow_columns
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = toxicity.score_texts(docs.select(F.struct("*").alias("doc"), "text"), toxicity.fit_documents(spark, sf_dir))
-    return scored.where("predicted = 0").select("doc.*")
+    # Under numbers for names, no column clashes with those of the score.
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    scored = toxicity.score_texts(numbered, toxicity.fit_documents(spark, sf_dir), str(docs.columns.index("text")))
+    return scored.where("predicted = 0").select(*numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm.arrow import with_arrow_columns
+from shoreline.llm.arrow import with_arrow_columns, worker_cache
 from shoreline.llm.segments import SegmentMemo, balanced, load_tokenizer
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _lengths(definition: str) -> SegmentMemo:
     tokenizer = load_tokenizer(definition)
     return SegmentMemo(lambda segments: [len(e) for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)])

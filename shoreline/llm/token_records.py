@@ -15,11 +15,11 @@ sequence. Files are in ascending order of the keys, and so are the records in ea
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.llm.arrow import mapped, worker_cache
 from shoreline.llm.segments import SegmentMemo, balanced, load_tokenizer
 from shoreline.session import work_folder
 
@@ -62,7 +63,12 @@ def read_frame(file: pa.NativeFile) -> tuple[int, bytes] | None:
     return struct.unpack("<q", rest[:8])[0], rest[8:-4]
 
 
-@lru_cache(maxsize=1)
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``folder`` and the folder's path there; Spark's names for S3 are known as well."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
+@worker_cache
 def _id_memo(definition: str, width: str) -> SegmentMemo:
     tokenizer = load_tokenizer(definition)
     special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
@@ -84,7 +90,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _id_memo(definition.value, width)
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = storage(folder)
         name = f"tokens-{TaskContext.get().partitionId():06d}.rec"
         draft = f"{root}/.{name}-{uuid.uuid4().hex}"
         offset = start = 0
@@ -104,7 +110,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         store.move(draft, f"{root}/{name}")
 
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
-    ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    mapped(ordered, write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
 
@@ -118,7 +124,7 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = storage(folder)
         name, file = None, None
         for batch in batches:
             for part in (batch.slice(first, 1000) for first in range(0, batch.num_rows, 1000)):
@@ -134,7 +140,7 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
                 checksums = pa.array([zlib.crc32(x.astype("<u4")) for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(keys, pa.int64()), lists, checksums], schema=_ARROW_RECORDS)
 
-    return index.select("file", "offset", "id_bytes").mapInArrow(read, "file string, offset long, key long, token_ids array<int>, ids_crc32 long")
+    return mapped(index.select("file", "offset", "id_bytes"), read, "file string, offset long, key long, token_ids array<int>, ids_crc32 long")
 
 
 def document_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoreline.llm.arrow import with_arrow_columns
+from shoreline.llm.arrow import mapped, with_arrow_columns
 from shoreline.llm.hashing import ALPHANUMERIC, BASE, mix, slices, text_buffer, words
 
 #: Coordinates of the hashed feature space: 2 to this power.
@@ -103,7 +103,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", key: str
         model = train(examples, np.concatenate(labels)) if examples else Weights(np.zeros(0, int), np.zeros(0), 0.0)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(model.index, -1)), pa.array(np.append(model.weight, model.intercept))], names=["i", "w"])
 
-    found = chosen.repartition(1).mapInArrow(learn, "i long, w double").toPandas()
+    found = mapped(chosen.repartition(1), learn, "i long, w double").toPandas()
     known = found[found["i"] >= 0].sort_values("i")
     return Weights(known["i"].to_numpy(np.int64), known["w"].to_numpy(), float(found.loc[found["i"] < 0, "w"].sum()))
 
