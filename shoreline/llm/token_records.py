@@ -20,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,9 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.llm.arrow import mapped, worker_cache
-from shoreline.llm.segments import SegmentMemo, balanced, load_tokenizer
+from shoreline.llm.hashing import slices, text_buffer
+from shoreline.llm.segments import Pieces, SegmentMemo, distinct_segments, load_tokenizer
 from shoreline.session import work_folder
 
+#: Memory for the segments that a worker remembers, and bytes of text that are encoded together.
+ROOM, GROUP_BYTES = 250_000_000, 4_000_000
 INDEX_SCHEMA = "file string, offset long, key long, n_tokens int, start_in_file long, id_bytes int"
 _ARROW_INDEX = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("key", pa.int64()), ("n_tokens", pa.int32()), ("start_in_file", pa.int64()), ("id_bytes", pa.int32())])
 _ARROW_RECORDS = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("key", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("ids_crc32", pa.int64())])
@@ -69,10 +73,22 @@ def storage(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 @worker_cache
-def _id_memo(definition: str, width: str) -> SegmentMemo:
+def _id_memo(definition: str, width: str) -> tuple[SegmentMemo, re.Pattern[bytes] | None]:
     tokenizer = load_tokenizer(definition)
-    special = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    return SegmentMemo(lambda s: [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(s, add_special_tokens=False)], special)
+    special = sorted((t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    memo = SegmentMemo(lambda s: [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(s, add_special_tokens=False)], room=ROOM)
+    return memo, re.compile(b"|".join(map(re.escape, special))) if special else None
+
+
+def _encoded(texts: pa.Array, definition: str, width: str) -> Iterator[bytes]:
+    """The ids of each text, in a row."""
+    memo, special = _id_memo(definition, width)
+    data, offsets = text_buffer(texts)
+    for a, b in slices(offsets, GROUP_BYTES):
+        segments, which, first = distinct_segments(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], special)
+        ids, edges = Pieces(memo.values(segments), np.dtype(width)).joined(which)
+        for start, end in pairwise(edges[first].tolist()):
+            yield ids[start:end].tobytes()
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -89,7 +105,6 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("key"), F.col(text).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _id_memo(definition.value, width)
         store, root = storage(folder)
         name = f"tokens-{TaskContext.get().partitionId():06d}.rec"
         draft = f"{root}/.{name}-{uuid.uuid4().hex}"
@@ -98,9 +113,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         with store.open_output_stream(draft) as out:
             for batch in batches:
                 keys, index = batch.column(0).to_pylist(), []
-                texts = (ids for group in balanced(batch.column(1)) for ids in memo.lookup(group))
-                for k, segments in zip(keys, texts, strict=True):
-                    record = frame(k, ids := b"".join((*segments, end)))
+                for k, found in zip(keys, _encoded(batch.column(1), definition.value, width), strict=True):
+                    record = frame(k, ids := found + end)
                     out.write(record)
                     n = len(ids) // len(end)
                     index.append((name, offset, k, n, start, len(end)))
