@@ -44,22 +44,25 @@ def begin_task(kind: str) -> None:
         _kind[:] = [kind]
 
 
-def mapped(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str, kind: str = "") -> DataFrame:
+def mapped(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str, kind: str = "", keep: bool = True) -> DataFrame:
     """``df.mapInArrow``, with each task's memory given back at its end.
 
-    Tasks whose functions stand in one module are of one kind and share what ``worker_cache`` keeps.
+    Tasks whose functions stand in one module are of one kind and share what ``worker_cache`` keeps;
+    without ``keep`` nothing outlives its task, which leaves room for the steps after it.
     """
     kind = kind or make.__module__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin_task(kind)
         yield from make(batches)
+        if not keep:
+            begin_task("")
         give_back_memory()
 
     return df.mapInArrow(run, schema)
 
 
-def with_arrow_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], dict[str, pa.Array]]) -> DataFrame:
+def with_arrow_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], dict[str, pa.Array]], keep: bool = True) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``make`` computes for each batch.
 
     A column of ``df`` that has the name of a new one, in any case, is replaced.
@@ -77,4 +80,4 @@ def with_arrow_columns(df: DataFrame, schema: str, make: Callable[[pa.RecordBatc
                 names=[*names, *(f.name for f in fields)],
             )
 
-    return mapped(df, run, T.StructType([*kept, *fields]), make.__module__)
+    return mapped(df, run, T.StructType([*kept, *fields]), make.__module__, keep)
