@@ -24,6 +24,10 @@ def give_back_memory() -> None:
         trim(0)
 
 
+#: Bytes of rows that go to a Python worker at once. Long texts would otherwise make very large batches,
+#: which the executor and the worker both hold several times over.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _caches: list = []
 _kind: list[str] = []
 
@@ -48,9 +52,12 @@ def mapped(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     """``df.mapInArrow``, with each task's memory given back at its end.
 
     Tasks whose functions stand in one module are of one kind and share what ``worker_cache`` keeps;
-    without ``keep`` nothing outlives its task, which leaves room for the steps after it.
+    without ``keep`` nothing outlives its task, which leaves room for the steps after it. A session
+    that sets no size of Arrow batches gets one of 8 MB.
     """
     kind = kind or make.__module__
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin_task(kind)
