@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoreline.sources.csv import relative_path
+
 # Folder stamp of an archive run: UTC time as yyyy-MM-dd_HH-mm-ss.
 STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
@@ -54,19 +56,17 @@ def archive_rows(files: DataFrame, tables: list[DataFrame], stamp: str, table_pa
     copied.write.mode("append").partitionBy("archived_at").parquet(table_path)
 
 
-def archive_text_files(spark: SparkSession, files: DataFrame, landing_root: str, stamp: str, table_path: str) -> None:
-    """Append the lines of archived files read from storage (``landing_root`` + path).
+def archive_files(spark: SparkSession, files: DataFrame, landing_root: str, stamp: str, table_path: str) -> None:
+    """Append the bytes of archived files, read from ``landing_root`` + path, with their SHA-256.
 
-    For a landing zone that exists as files: lines are read by Spark with their
-    source path, so the copy is spread over tasks rather than done by one process.
+    ``files`` is a manifest. Spark reads the files in parallel, each whole in one row, so a file
+    must be below 2 GB. An object that Spark takes for a marker (its name starts with ``_`` or
+    ``.``) has no content here, unless it is empty. Source files stay where they are.
     """
-    paths = [f"{landing_root.rstrip('/')}/{r[0]}" for r in files.select("source_path").collect()]
-    if not paths:
-        return
-    lines = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"))
-    root = landing_root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_file"), r"^(file:)?" + root.replace(".", r"\."), "")
-    copied = lines.join(files, rel == files["source_path"]).select(
-        "source_path", "archive_path", "line", F.lit(stamp).alias("archived_at")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root)
+    found = found.select(relative_path(F.col("path"), landing_root).alias("source_path"), "content")
+    content = F.coalesce("content", F.when(F.col("size_bytes") == 0, F.lit(b"")))
+    copied = files.join(found, "source_path", "left").select(
+        "source_path", "archive_path", "size_bytes", content.alias("content"), F.sha2(content, 256).alias("sha256"), F.lit(stamp).alias("archived_at")
     )
     copied.write.mode("append").partitionBy("archived_at").parquet(table_path)

@@ -104,25 +104,6 @@ def validation_previews(spark: SparkSession, tables: str) -> DataFrame:
     return save_previews(spark, paths, f"{root}/results")
 
 
-# Archive run time of the audit-copy job, and the folder stamp it gives.
-ARCHIVE_RUN_TIME = dt.datetime(2025, 7, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
-
-
-def raw_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Copy every landed object's rows to the archive table under the run's stamp; return the manifest."""
-    stamp = stamp_of(ARCHIVE_RUN_TIME)
-    found = manifest(read_table(spark, tables, "landing_files"), stamp)
-    root = work_folder(spark, "archive")
-    archive_rows(found, [read_table(spark, tables, t) for t in DROP_TABLES.values()], stamp, f"{root}/raw_archive")
-    return found
-
-
-RAW_ARCHIVE_SQL = """
-SELECT path AS source_path,
-       'archive/2025-07-03_00-00-00/' || CASE WHEN starts_with(path, 'landing/') THEN substr(path, 9) ELSE path END AS archive_path,
-       size_bytes
-FROM landing_files WHERE NOT ends_with(path, '/')"""
-
 OUTCOMES = ("waiting", "loaded", "refused", "skipped")
 
 

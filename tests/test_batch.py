@@ -11,7 +11,6 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (batch.sql_query_export, batch.SQL_QUERY_EXPORT_SQL),
-    (batch.raw_archive, batch.RAW_ARCHIVE_SQL),
     (batch.load_batch, batch.LOAD_BATCH_SQL),
 ]
 

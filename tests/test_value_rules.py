@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import duckdb
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import clean_text, typed
-from shoreline.operators.archive import archive_text_files, manifest
+from shoreline.operators.archive import archive_files, manifest
 from shoreline.plans.sql_rules import typed_sql
 
 TYPES = ["string", "int", "double", "boolean", "date", "timestamp_ntz"]
@@ -35,24 +37,28 @@ def test_spark_rules_match_duckdb_spelling(spark, values):
         assert tuple(g) == tuple(w), (value, g, w)
 
 
-def test_archive_copies_lines_of_landed_files(spark, tmp_path):
+def test_archive_copies_the_bytes_of_landed_files(spark, tmp_path):
     # made-up landing zone for the test: two files in nested folders and a folder marker
     root = tmp_path / "landing"
     (root / "shop1" / "drop_a").mkdir(parents=True)
     (root / "shop1" / "drop_a" / "orders.csv").write_text("order_id,user_id\n1,u\n2,v\n")
-    (root / "shop1" / "drop_a" / "notes.txt").write_text("hello\n")
+    (root / "shop1" / "drop_a" / "notes.txt").write_bytes(b"\xff\x00hello\r\n")
+    (root / "shop1" / "drop_a" / "products.csv").write_bytes(b"")
     listing = spark.createDataFrame(
-        [("landing/shop1/drop_a/", 0), ("landing/shop1/drop_a/orders.csv", 26), ("landing/shop1/drop_a/notes.txt", 6)],
+        [("landing/shop1/drop_a/", 0), ("landing/shop1/drop_a/orders.csv", 26), ("landing/shop1/drop_a/notes.txt", 9), ("landing/shop1/drop_a/products.csv", 0)],
         "path string, size_bytes long",
     )
     found = manifest(listing, "2025-07-03_00-00-00")
     assert {r.archive_path for r in found.collect()} == {
         "archive/2025-07-03_00-00-00/shop1/drop_a/orders.csv",
         "archive/2025-07-03_00-00-00/shop1/drop_a/notes.txt",
+        "archive/2025-07-03_00-00-00/shop1/drop_a/products.csv",
     }
     table = str(tmp_path / "archive_table")
-    archive_text_files(spark, found, str(tmp_path), "2025-07-03_00-00-00", table)
-    copied = spark.read.parquet(table)
-    assert copied.count() == 4
-    assert {r.archived_at for r in copied.collect()} == {"2025-07-03_00-00-00"}
+    archive_files(spark, found, str(tmp_path), "2025-07-03_00-00-00", table)
+    copied = spark.read.parquet(table).collect()
+    assert len(copied) == 3
+    for row in copied:
+        data = (tmp_path / row.source_path).read_bytes()
+        assert (bytes(row.content), row.sha256, str(row.archived_at)) == (data, hashlib.sha256(data).hexdigest(), "2025-07-03_00-00-00")
     assert (root / "shop1" / "drop_a" / "orders.csv").exists()
