@@ -34,7 +34,7 @@ _LAST = 1 << 60
 #: What stands before a word, and at a prefix that has no encoding.
 _START, _NONE = -2, -1
 #: Pairs of tokens that a worker remembers to fit or not, at most.
-PAIRS = 1 << 18
+PAIRS = 1 << 20
 
 
 def byte_letters() -> dict[int, str]:
@@ -83,13 +83,13 @@ class PrefixEncoder:
                 self.automaton.add_word(token, (i, len(token), Neighbours(self, i)))
         self.automaton.make_automaton()
         #: Words repeat between segments, with other signs around them.
-        self.packed = lru_cache(maxsize=1 << 16)(self._packed)
+        self.packed = lru_cache(maxsize=1 << 18)(self._packed)
         unletter = {c: b for b, c in self.letters.items()}
         self.bytes_of = {i: bytes(unletter[c] for c in t) if all(c in unletter for c in t) else t.encode() for t, i in ids.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.token_bytes = Pieces([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)], np.uint8)
         self.special_bytes = re.compile(b"|".join(re.escape(t.encode()) for t in sorted(self.special, key=len, reverse=True))) if self.special else None
-        self.memo = SegmentMemo(self.segments, room=50_000_000)
+        self.memo = SegmentMemo(self.segments, room=150_000_000)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged, each with the rank that ends it."""
@@ -162,7 +162,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decod
     where their strings occur; none are added. A null or empty text has an empty list.
     With ``decoded``, ``decoded_text`` holds what the ids decode to, as in ``decode_ids``, made
     by the same Python worker. Existing columns of these names are replaced. ``keep`` lets
-    workers hold the vocabulary from task to task, some 200 MB each.
+    workers hold the vocabulary from task to task, some 400 MB each.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
