@@ -2,9 +2,10 @@
 
 Texts that have nothing in common are all at distance 1 from one another, where pivots
 cannot tell them apart. So families of similar texts are gathered first, without losing a
-link: shingles are dealt into slices, one more than two linked sets can differ in, and
-linked sets then agree in all of some slice. Inside a family, pivots divide the texts into
-regions, which are joined recursively and exactly (``metric_regions``).
+link: with every set's shingles in order from common to rare over the whole corpus, two
+linked sets share one of those that stay when the most common ones are left out. A phrase
+that many texts hold thus ties only texts that hold little else. Inside a family, pivots
+divide the texts into regions, which are joined recursively and exactly (``metric_regions``).
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.arrow import mapped, with_arrow_columns
-from shoreline.llm.hashing import BASE, NOT_SPACE, mix, shingles, slices, text_buffer, words
+from shoreline.llm.hashing import NOT_SPACE, mix, shingles, slices, text_buffer, words
 from shoreline.llm.metric_regions import Region
 from shoreline.llm.tables import components, stored
 
 SLICE_BYTES = 2_000_000
 #: Shingles of a family that one task compares. A larger family is joined block by block.
 REGION_SHINGLES = 2_000_000
-#: Slice keys that a task looks through for repeats before it hands them on.
-KEYS_AT_ONCE = 2_000_000
+#: Shingles that go to Spark in one batch, but for a longer text's.
+ROWS_AT_ONCE = 200_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,7 +44,7 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def size_class_starts(size: Column, percent: int) -> Column:
-    """The starts of the classes that ``size_classes`` gives."""
+    """The starts of the classes of sizes in which a set can meet a linked one."""
     classes, start = [], 1
     while start < 1 << 32:
         end = max(start + 1, start * 3 // 2)
@@ -52,65 +53,44 @@ def size_class_starts(size: Column, percent: int) -> Column:
     return F.array_compact(F.array(*classes))
 
 
-def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
-    """The classes of sizes in which a set can meet a linked one: class start, and most shingles that two differ in."""
-    start = 1
-    while 100 * size >= percent * start:
-        end = max(start + 1, start * 3 // 2)
-        if size < end:
-            yield start, 2 * (end - 1) * (100 - percent) // (100 + percent)
-        start = end
-
-
-def slice_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked sets share one at least.
-
-    Two linked sets of a class differ in at most ``most`` shingles. With more than ``most``
-    slices filled, one filled slice is the same in both. Sets that fill no more than that
-    (a few short ones) also give their ``most + 1`` smallest hashes, of which two linked sets
-    share one.
-    """
-    keys = []
-    mixed = mix(hashes)
-    for start, most in size_classes(len(hashes), percent):
-        count = most + 1 + (2 + most // 16 if most else 0)
-        slot = ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-        # Hashes are in order, so each slice is a run of them.
-        at = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
-        salt = np.uint64((start * 2 + 1) * BASE % 2**64)
-        keys.append(mix(np.add.reduceat(mixed, at) + salt + slot[at].astype(np.uint64)))
-        if len(at) <= most:
-            keys.append(mix(hashes[: most + 1] ^ salt))
-    return np.concatenate(keys)
-
-
-def _keyed_sets(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows (cell, node): the slice keys of each text's set. Sets with a common cell are in one family."""
-    cells, nodes, held = [], [], 0
+def _shingle_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows (shingle, node, n): the shingles of each different set of a task, and how many the set has."""
+    seen: set[int] = set()
     for batch in batches:
+        held, total = [], 0
         for found in shingle_sets(batch.column(0), size):
-            if len(found):
-                cells.append(slice_keys(found, percent))
-                nodes.append(np.full(len(cells[-1]), set_id(found)))
-                held += len(cells[-1])
-            if held > KEYS_AT_ONCE:
-                yield _without_repeats(np.concatenate(cells), np.concatenate(nodes))
-                cells, nodes, held = [], [], 0
-    if cells:
-        yield _without_repeats(np.concatenate(cells), np.concatenate(nodes))
-
-
-def _without_repeats(cells: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    """Each cell once, with its smallest node; the nodes that leave it share a cell of their own with that node."""
-    order = np.lexsort((nodes, cells))
-    first = np.concatenate([[True], np.diff(cells[order]) != 0])
-    pivot = nodes[order][first][np.cumsum(first) - 1]
-    tied = np.unique(np.stack([nodes[order], pivot], axis=1)[nodes[order] != pivot], axis=0)
-    own = mix(tied[:, 0].view(np.uint64) * np.uint64(BASE) + tied[:, 1].view(np.uint64)) if len(tied) else np.zeros(0, np.uint64)
-    # In the order of the texts, rows of one node stay together and compress well.
-    kept = np.sort(order[first])
-    columns = np.concatenate([cells[kept], own, own]).view(np.int64), np.concatenate([nodes[kept], tied[:, 0], tied[:, 1]])
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "node"])
+            node = set_id(found) if len(found) else None
+            if node is not None and node not in seen:
+                seen.add(node)
+                held.append((found, node))
+                total += len(found)
+            if total > ROWS_AT_ONCE:
+                yield _rows(held)
+                held, total = [], 0
+        if held:
+            yield _rows(held)
+
+
+def _rows(held: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
+    sizes = np.array([len(found) for found, _ in held])
+    columns = np.concatenate([found for found, _ in held]).view(np.int64), np.repeat([node for _, node in held], sizes), np.repeat(sizes, sizes)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "n"])
+
+
+def rare_ties(rows: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) that connect all linked sets of ``rows`` (shingle, node, n), a row for each shingle of a set.
+
+    Two linked sets share ``percent`` hundredths of the larger one's shingles, rounded up, or
+    more. The rarest that they share has all the others before it, so it is among those that
+    each set keeps when it leaves out one less than that number of its most common shingles.
+    Shingles of a single set are of no use and go first. A row may stand there repeatedly.
+    """
+    same = Window.partitionBy("shingle")
+    counted = rows.select("shingle", "node", "n", F.count("*").over(same).alias("sets"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("sets"), "shingle"))
+    ranked = counted.where("low <> high").select("shingle", "node", "n", place.alias("place"))
+    rare = ranked.where(F.col("place") >= F.ceil(F.col("n") * percent / 100)).select("shingle", "node")
+    return rare.select(F.col("node").alias("a"), F.min("node").over(same).alias("b")).where("a <> b")
 
 
 def _spanning_links(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -159,10 +139,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = stored(with_arrow_columns(texts, "n_shingles long, node long", describe).drop("text"), "shingle-sets")
 
-    # Each set is tied to the smallest set of its cell. The cells are by far the most rows, so they are shuffled once only.
-    cells = mapped(texts.select("text"), lambda batches: _keyed_sets(batches, size, percent), "cell long, node long")
-    tied = cells.select("node", F.first("node").over(Window.partitionBy("cell").orderBy("node")).alias("pivot")).where("node <> pivot")
-    families = components(tied.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    rows = mapped(texts.select("text"), lambda batches: _shingle_rows(batches, size), "shingle long, node long, n long")
+    families = components(rare_ties(rows, percent))
 
     # One row for each different set and class of sizes, and blocks of what exceeds a task.
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
