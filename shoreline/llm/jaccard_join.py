@@ -2,10 +2,11 @@
 
 Texts that have nothing in common are all at distance 1 from one another, where pivots
 cannot tell them apart. So families of similar texts are gathered first, without losing a
-link: with every set's shingles in order from common to rare over the whole corpus, two
-linked sets share one of those that stay when the most common ones are left out. A phrase
-that many texts hold thus ties only texts that hold little else. Inside a family, pivots
-divide the texts into regions, which are joined recursively and exactly (``metric_regions``).
+link: shingles are dealt into slices, about twice as many as two linked sets can differ in,
+so linked sets agree in half of their slices or more. The rarest slice that they agree in is
+then among the rarer half of each, and only that half ties texts together. A phrase that many
+texts hold thus ties only texts that hold little else. Inside a family, pivots divide the
+texts into regions, which are joined recursively and exactly (``metric_regions``).
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoreline.llm.arrow import mapped, with_arrow_columns
-from shoreline.llm.hashing import NOT_SPACE, mix, shingles, slices, text_buffer, words
+from shoreline.llm.hashing import BASE, NOT_SPACE, mix, shingles, slices, text_buffer, words
 from shoreline.llm.metric_regions import Region
 from shoreline.llm.tables import components, stored
 
 SLICE_BYTES = 2_000_000
 #: Shingles of a family that one task compares. A larger family is joined block by block.
 REGION_SHINGLES = 2_000_000
-#: Shingles that go to Spark in one batch, but for a longer text's.
+#: Slice keys that go to Spark in one batch, but for a longer text's.
 ROWS_AT_ONCE = 200_000
 
 
@@ -53,17 +54,48 @@ def size_class_starts(size: Column, percent: int) -> Column:
     return F.array_compact(F.array(*classes))
 
 
-def _shingle_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Rows (shingle, node, n): the shingles of each different set of a task, and how many the set has."""
+def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """The classes of sizes in which a set can meet a linked one: class start, and most shingles that two differ in."""
+    start = 1
+    while 100 * size >= percent * start:
+        end = max(start + 1, start * 3 // 2)
+        if size < end:
+            yield start, 2 * (end - 1) * (100 - percent) // (100 + percent)
+        start = end
+
+
+def slice_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Lists of keys: a number for the kind of list, how many keys a linked set has in common at least, and the keys.
+
+    Two linked sets of a class differ in at most ``most`` shingles, so in no more slices. If
+    neither fills more slices than that (a few short ones), they may agree in none; such sets
+    also give their ``most + 1`` smallest hashes, of which two linked sets share one.
+    """
+    mixed = mix(hashes)
+    for start, most in size_classes(len(hashes), percent):
+        count = 2 * most + 3 if most else 1
+        slot = ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+        # Hashes are in order, so each slice is a run of them.
+        at = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
+        salt = np.uint64((start * 2 + 1) * BASE % 2**64)
+        yield start, max(1, len(at) - most), mix(np.add.reduceat(mixed, at) + salt + slot[at].astype(np.uint64))
+        if len(at) <= most:
+            yield -start, 1, mix(hashes[: most + 1] ^ salt)
+
+
+def _keyed_sets(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows (cell, node, list, shared): the slice keys of each different set of a task."""
     seen: set[int] = set()
     for batch in batches:
         held, total = [], 0
         for found in shingle_sets(batch.column(0), size):
             node = set_id(found) if len(found) else None
-            if node is not None and node not in seen:
-                seen.add(node)
-                held.append((found, node))
-                total += len(found)
+            if node is None or node in seen:
+                continue
+            seen.add(node)
+            for kind, shared, keys in slice_keys(found, percent):
+                held.append((node, kind, shared, keys))
+                total += len(keys)
             if total > ROWS_AT_ONCE:
                 yield _rows(held)
                 held, total = [], 0
@@ -71,25 +103,26 @@ def _shingle_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
             yield _rows(held)
 
 
-def _rows(held: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
-    sizes = np.array([len(found) for found, _ in held])
-    columns = np.concatenate([found for found, _ in held]).view(np.int64), np.repeat([node for _, node in held], sizes), np.repeat(sizes, sizes)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "n"])
+def _rows(held: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+    nodes, kinds, shared, keys = zip(*held)
+    sizes = [len(k) for k in keys]
+    columns = [np.concatenate(keys).view(np.int64), *(np.repeat(np.array(c, np.int64), sizes) for c in (nodes, kinds, shared))]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cell", "node", "list", "shared"])
 
 
-def rare_ties(rows: DataFrame, percent: int) -> DataFrame:
-    """Ties (a, b) that connect all linked sets of ``rows`` (shingle, node, n), a row for each shingle of a set.
+def rare_ties(rows: DataFrame) -> DataFrame:
+    """Ties (a, b) that connect all linked sets of ``rows`` (cell, node, list, shared).
 
-    Two linked sets share ``percent`` hundredths of the larger one's shingles, rounded up, or
-    more. The rarest that they share has all the others before it, so it is among those that
-    each set keeps when it leaves out one less than that number of its most common shingles.
-    Shingles of a single set are of no use and go first. A row may stand there repeatedly.
+    Linked sets have ``shared`` keys of a list in common, or more. The rarest of those has all
+    the others before it, from common to rare, so it stays when each set leaves out its
+    ``shared - 1`` most common keys. Keys of a single set are of no use and go first. A row
+    may stand there repeatedly.
     """
-    same = Window.partitionBy("shingle")
-    counted = rows.select("shingle", "node", "n", F.count("*").over(same).alias("sets"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
-    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("sets"), "shingle"))
-    ranked = counted.where("low <> high").select("shingle", "node", "n", place.alias("place"))
-    rare = ranked.where(F.col("place") >= F.ceil(F.col("n") * percent / 100)).select("shingle", "node")
+    same = Window.partitionBy("cell")
+    counted = rows.select("*", F.count("*").over(same).alias("sets"), F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+    place = F.dense_rank().over(Window.partitionBy("node", "list").orderBy(F.desc("sets"), "cell"))
+    ranked = counted.where("low <> high").select("cell", "node", "shared", place.alias("place"))
+    rare = ranked.where("place >= shared").select("cell", "node")
     return rare.select(F.col("node").alias("a"), F.min("node").over(same).alias("b")).where("a <> b")
 
 
@@ -139,8 +172,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = stored(with_arrow_columns(texts, "n_shingles long, node long", describe).drop("text"), "shingle-sets")
 
-    rows = mapped(texts.select("text"), lambda batches: _shingle_rows(batches, size), "shingle long, node long, n long")
-    families = components(rare_ties(rows, percent))
+    cells = mapped(texts.select("text"), lambda batches: _keyed_sets(batches, size, percent), "cell long, node long, list long, shared long")
+    families = components(rare_ties(cells))
 
     # One row for each different set and class of sizes, and blocks of what exceeds a task.
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))

@@ -46,6 +46,16 @@ def test_similar_groups(spark, monkeypatch, size, percent, region):
     assert set(map(tuple, found.collect())) == groups(rows, size, percent)
 
 
+def test_a_common_phrase_ties_no_unrelated_texts(spark):
+    pick = random.Random(9)
+    phrase = " ".join(f"p{i}" for i in range(30))
+    texts = [phrase + " " + " ".join(str(pick.random()) for _ in range(60)) for _ in range(40)]
+    texts.append(texts[0] + " end")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    cells = jaccard_join.mapped(docs, lambda batches: jaccard_join._keyed_sets(batches, 5, 80), "cell long, node long, list long, shared long")
+    assert jaccard_join.rare_ties(cells).distinct().count() == 1
+
+
 def test_no_documents_have_no_groups(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
