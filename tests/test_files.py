@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoreline.plans import files as fl
-from shoreline.sources.csv import read_csv, write_csv
+from shoreline.sources.csv import read_csv, relative_path, write_csv
 from tests.oracle import assert_same
 
 CASES = [
@@ -36,3 +36,15 @@ def test_reordered_header_is_refused(spark, tmp_path):
     write_csv(df.select("b", "a"), str(tmp_path / "swapped"))
     with pytest.raises(Exception):
         read_csv(spark, str(tmp_path / "swapped"), ["a", "b"]).collect()
+
+
+@pytest.mark.parametrize("root", ["/data/zone", "file:/data/zone", "file:///data/zone/"])
+@pytest.mark.parametrize("file", ["file:/data/zone/a/b.csv", "file:///data/zone/a/b.csv"])
+def test_relative_path_takes_every_spelling_of_a_local_address(spark, root, file):
+    found = spark.createDataFrame([(file,)], "file string").select(relative_path("file", root)).first()
+    assert found[0] == "a/b.csv"
+
+
+def test_relative_path_below_a_bucket(spark):
+    found = spark.createDataFrame([("s3a://shop/zone/a/b.csv",)], "file string").select(relative_path("file", "s3a://shop/zone")).first()
+    assert found[0] == "a/b.csv"
