@@ -35,6 +35,8 @@ _LAST = 1 << 60
 _START, _NONE = -2, -1
 #: Pairs of tokens that a worker remembers to fit or not, at most.
 PAIRS = 1 << 20
+#: Memory for the segments that an encoder remembers; words that it remembers, at most; bytes of text that it takes at once.
+AMPLE, LEAN = (150_000_000, 1 << 18, BATCH_BYTES), (30_000_000, 1 << 16, 250_000)
 
 
 def byte_letters() -> dict[int, str]:
@@ -61,9 +63,13 @@ class Neighbours(dict[int, bool]):
 
 
 class PrefixEncoder:
-    """Encodes by the vocabulary and merges of a byte-level BPE definition."""
+    """Encodes by the vocabulary and merges of a byte-level BPE definition.
 
-    def __init__(self, definition: str):
+    A ``lean`` one remembers less and takes less text at once; its ids are the same.
+    """
+
+    def __init__(self, definition: str, lean: bool = False):
+        room, words, self.at_once = LEAN if lean else AMPLE
         spec = json.loads(definition)
         model = spec["model"]
         self.ids = model["vocab"]
@@ -83,13 +89,13 @@ class PrefixEncoder:
                 self.automaton.add_word(token, (i, len(token), Neighbours(self, i)))
         self.automaton.make_automaton()
         #: Words repeat between segments, with other signs around them.
-        self.packed = lru_cache(maxsize=1 << 18)(self._packed)
+        self.packed = lru_cache(maxsize=words)(self._packed)
         unletter = {c: b for b, c in self.letters.items()}
         self.bytes_of = {i: bytes(unletter[c] for c in t) if all(c in unletter for c in t) else t.encode() for t, i in ids.items()}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.token_bytes = Pieces([self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)], np.uint8)
         self.special_bytes = re.compile(b"|".join(re.escape(t.encode()) for t in sorted(self.special, key=len, reverse=True))) if self.special else None
-        self.memo = SegmentMemo(self.segments, room=150_000_000)
+        self.memo = SegmentMemo(self.segments, room=room)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge of ``token`` while it is merged, each with the rank that ends it."""
@@ -138,7 +144,7 @@ class PrefixEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of a run of texts on end, and where each text's ids start; the end of all comes last."""
         data, offsets = text_buffer(texts)
-        for a, b in slices(offsets, BATCH_BYTES):
+        for a, b in slices(offsets, self.at_once):
             segments, which, first = distinct_segments(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], self.special_bytes)
             ids, edges = Pieces(self.memo.values(segments), np.int32).joined(which)
             yield ids, edges[first]
@@ -151,8 +157,8 @@ class PrefixEncoder:
 
 
 @worker_cache
-def load_encoder(definition: str) -> PrefixEncoder:
-    return PrefixEncoder(definition)
+def load_encoder(definition: str, lean: bool = False) -> PrefixEncoder:
+    return PrefixEncoder(definition, lean)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decoded: bool = False, keep: bool = True) -> DataFrame:
@@ -162,12 +168,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decod
     where their strings occur; none are added. A null or empty text has an empty list.
     With ``decoded``, ``decoded_text`` holds what the ids decode to, as in ``decode_ids``, made
     by the same Python worker. Existing columns of these names are replaced. ``keep`` lets
-    workers hold the vocabulary from task to task, some 400 MB each.
+    workers hold the vocabulary and what they remember from task to task, some 400 MB each; without
+    it they also remember less meanwhile.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoder = load_encoder(definition.value)
+        encoder = load_encoder(definition.value, not keep)
         ids, sizes, back = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
         for found, edges in encoder.encode(batch.column(batch.schema.get_field_index(text))):
             ids.append(found)

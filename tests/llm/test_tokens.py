@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -72,3 +74,20 @@ def test_ids_decode_apart_from_encoding(spark, tokenizers):
     file = f"{tokenizers}/byte_bpe_50k.json"
     got = bpe.decode_ids(bpe.encode_texts(docs, file), file).collect()
     assert [r.decoded_text for r in got] == ["a é 的 <|endoftext|>", "", ""]
+
+
+def test_a_lean_encoder_gives_the_same_ids_in_less_memory(rows, tokenizers):
+    with open(f"{tokenizers}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+    texts, found, peaks = pa.array([t or "" for _, t in rows] + ["word " * 10_000] * 30), [], []
+    for lean in (False, True):
+        encoder = bpe.PrefixEncoder(definition, lean)
+        tracemalloc.start()
+        ids, size = [], 0
+        for part, _ in encoder.encode(texts):
+            ids.append(zlib.crc32(part.tobytes(), ids[-1] if ids else 0))
+            size += len(part)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        found.append((size, ids[-1]))
+    assert found[0] == found[1] and peaks[1] < peaks[0] / 2
