@@ -57,22 +57,12 @@ def parse_bool(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """'yyyy-MM-dd' naming a real calendar day; else null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
-    """'yyyy-MM-dd HH:mm[:ss]' with ' ' or 'T', a real calendar time; else null.
-
-    Once the shape matches, every field sits at a fixed position, so fields are cut
-    with ``substring`` instead of one regular expression per field.
-    """
-    def part(pos: int) -> Column:
-        return F.substring(text, pos, 2).cast("int")
-
-    seconds = F.when(F.length(text) == 19, part(18)).otherwise(F.lit(0))
-    year = F.substring(text, 1, 4).cast("int")
-    made = F.try_make_timestamp_ntz(year, part(6), part(9), part(12), part(15), seconds)
-    return F.when(text.rlike(TIMESTAMP_PATTERN), F.when(seconds < 60, made))
+    """'yyyy-MM-dd HH:mm[:ss]' with ' ' or 'T', a real calendar time; else null."""
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 _PARSERS = {
@@ -103,18 +93,19 @@ def clean_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def cast_to_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Clean and type the spec's columns in one projection; one output row per input row.
+    """Clean and type the spec's columns; one output row per input row.
 
-    Columns not in the spec (such as ``source_file``) are kept in front, unchanged.
+    Columns not in the spec (such as ``source_file``) are kept in front, unchanged. Texts are
+    cleaned in a projection of their own: a type's rule looks at its text several times.
     """
     extra = [F.col(c) for c in df.columns if c not in spec.names]
     cols = []
     for name, type_name in spec.columns:
         if name in df.columns:
-            cols.append(typed(clean_text(F.col(name)), type_name).alias(name))
+            cols.append(typed(F.col(name), type_name).alias(name))
         else:
             cols.append(F.lit(None).cast(spec.schema[name].dataType).alias(name))
-    return df.select(*extra, *cols)
+    return clean_columns(df, spec).select(*extra, *cols)
 
 
 def failed_casts(df: DataFrame, spec: TableSpec) -> list[tuple[str, Column]]:

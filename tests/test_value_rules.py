@@ -9,9 +9,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoreline.functions.cleaning import clean_text, typed
+from shoreline.functions.cleaning import cast_to_schema, clean_text, typed
 from shoreline.operators.archive import archive_files, manifest
 from shoreline.plans.sql_rules import typed_sql
+from shoreline.spec import ORDERS
 
 TYPES = ["string", "int", "double", "boolean", "date", "timestamp_ntz"]
 
@@ -62,3 +63,12 @@ def test_archive_copies_the_bytes_of_landed_files(spark, tmp_path):
         data = (tmp_path / row.source_path).read_bytes()
         assert (bytes(row.content), row.sha256, str(row.archived_at)) == (data, hashlib.sha256(data).hexdigest(), "2025-07-03_00-00-00")
     assert (root / "shop1" / "drop_a" / "orders.csv").exists()
+
+
+def test_a_text_is_cleaned_once_for_all_its_rules(spark):
+    raw = spark.createDataFrame([("a", " 2025-04-01T10:00 ")], "source_file string, order_timestamp string")
+    typed = cast_to_schema(raw, ORDERS)
+    assert str(typed.first().order_timestamp) == "2025-04-01 10:00:00"
+    # Once to tell whether it means "no value", once for the value.
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(order_timestamp") <= 2
