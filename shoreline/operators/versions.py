@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.functions.ordering import file_order, pick_greatest, winner_columns, winner_struct, with_landing_time
+from shoreline.functions.ordering import dealt_by, file_order, pick_greatest, winner_columns, winner_struct, with_landing_time
 from shoreline.spec import TableSpec
 
 
@@ -53,7 +53,7 @@ def current_versions(
     aggs = [F.max(ranked).alias("_best")]
     if with_versions:
         aggs.append(F.count_distinct("source_file").alias("versions"))
-    best = rows.groupBy(*spec.keys).agg(*aggs)
+    best = dealt_by(rows, spec.keys).groupBy(*spec.keys).agg(*aggs)
     values = dict(zip(shown, winner_columns(rows, "_best", shown)))
     cols = [F.col("_best._o0.path").alias("source_file")]
     cols += [F.col(c) if c in spec.keys else values[c] for c in spec.names]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import cast_to_schema
 from shoreline.functions.ordering import pick_greatest
+from shoreline.operators.versions import current_versions
 from shoreline.spec import ORDERS
 
 
@@ -25,3 +26,8 @@ def orders(spark):
 def test_greatest_rows_are_not_sorted_before_the_shuffle(spark):
     df = orders(spark)
     assert "Aggregate" not in before_dealing(pick_greatest(df, ["order_id"], [], df.columns, df.columns), "order_id")
+
+
+def test_current_versions_are_not_sorted_before_the_shuffle(spark):
+    listing = spark.sql("SELECT 'f' AS path, TIMESTAMP'2025-01-01 00:00:00' AS modified_at")
+    assert "Aggregate" not in before_dealing(current_versions(orders(spark), listing, ORDERS), "order_id")
