@@ -5,8 +5,8 @@ the landing listing, its header lacks a required column, or one of its rows has
 null key after cleaning; an accepted file keeps one row per key and upserts them.
 Applied in order, those upserts leave each key with the row of the last accepted
 file carrying it, which is what :func:`fold_batches` computes in one keyed
-aggregate over all accepted files. No file is looped over on the driver, and a key
-or file holding a large share of rows is combined map-side before the shuffle.
+aggregate over all accepted files. No file is looped over on the driver, and rows
+are dealt by key, so that a large file spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import cast_to_schema, trim_blanks
-from shoreline.functions.ordering import winner_columns, winner_struct
+from shoreline.functions.ordering import dealt_by, winner_columns, winner_struct
 from shoreline.operators.merge import upsert_table
 from shoreline.operators.versions import keyed_rows
 from shoreline.plans.sql_rules import text_sql, trim_sql, typed_select_sql
@@ -60,7 +60,7 @@ def fold_batches(typed_rows: DataFrame, batch_order: DataFrame, spec: TableSpec,
     """
     rows = keyed_rows(typed_rows, spec).join(batch_order, F.col("source_file") == F.col("path"))
     shown = [c for c in spec.names if c not in spec.keys]
-    best = rows.groupBy(*spec.keys).agg(F.max(winner_struct([F.col("_order"), *place], shown)).alias("_best"))
+    best = dealt_by(rows, spec.keys).groupBy(*spec.keys).agg(F.max(winner_struct([F.col("_order"), *place], shown)).alias("_best"))
     values = dict(zip(shown, winner_columns(rows, "_best", shown)))
     return best.select(*[F.col(c) if c in spec.keys else values[c] for c in spec.names])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shoreline.functions.cleaning import cast_to_schema
 from shoreline.functions.ordering import pick_greatest
 from shoreline.operators.versions import current_versions
+from shoreline.plans.loads import fold_batches
 from shoreline.spec import ORDERS
 
 
@@ -31,3 +32,8 @@ def test_greatest_rows_are_not_sorted_before_the_shuffle(spark):
 def test_current_versions_are_not_sorted_before_the_shuffle(spark):
     listing = spark.sql("SELECT 'f' AS path, TIMESTAMP'2025-01-01 00:00:00' AS modified_at")
     assert "Aggregate" not in before_dealing(current_versions(orders(spark), listing, ORDERS), "order_id")
+
+
+def test_loads_do_not_sort_rows_before_the_shuffle(spark):
+    order = spark.sql("SELECT 'f' AS path, 1 AS _order")
+    assert "Aggregate" not in before_dealing(fold_batches(orders(spark), order, ORDERS), "order_id")
