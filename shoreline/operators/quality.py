@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoreline.functions.ordering import dealt_by
+
 
 class CheckFailed(Exception):
     """A guard found a violation; the message says which."""
@@ -118,9 +120,10 @@ def orphans(child: DataFrame, parent_keys: DataFrame, child_key: str, parent_key
 def exact_copies_per_file(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Per file with repeated identical rows: ``rows``, ``distinct_rows``, ``extra_copies``.
 
-    Nulls compare equal to nulls (rows are grouped as values).
+    Nulls compare equal to nulls (rows are grouped as values). Most rows occur once, so
+    they are dealt before they are counted: nothing would be gained by counting earlier.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = dealt_by(df, df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_file = per_row.groupBy(file_col).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_file.where(F.col("rows") > F.col("distinct_rows")).select(
         file_col, "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("extra_copies")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoreline.functions.cleaning import cast_to_schema
 from shoreline.functions.ordering import pick_greatest
+from shoreline.operators.quality import exact_copies_per_file
 from shoreline.operators.versions import current_versions
 from shoreline.plans.loads import fold_batches
 from shoreline.spec import ORDERS
@@ -37,3 +38,8 @@ def test_current_versions_are_not_sorted_before_the_shuffle(spark):
 def test_loads_do_not_sort_rows_before_the_shuffle(spark):
     order = spark.sql("SELECT 'f' AS path, 1 AS _order")
     assert "Aggregate" not in before_dealing(fold_batches(orders(spark), order, ORDERS), "order_id")
+
+
+def test_repeated_lines_are_not_counted_before_the_shuffle(spark):
+    lines = orders(spark).select("order_id", "source_file")
+    assert "Aggregate" not in before_dealing(exact_copies_per_file(lines), "order_id")
