@@ -33,10 +33,8 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _LAST = 1 << 60
 #: What stands before a word, and at a prefix that has no encoding.
 _START, _NONE = -2, -1
-#: Pairs of tokens that a worker remembers to fit or not, at most.
-PAIRS = 1 << 20
-#: Memory for the segments that an encoder remembers; words that it remembers, at most; bytes of text that it takes at once.
-AMPLE, LEAN = (150_000_000, 1 << 18, BATCH_BYTES), (30_000_000, 1 << 16, 250_000)
+#: Memory for the segments that an encoder remembers; words, and pairs of tokens that fit or not, that it remembers, at most; bytes of text that it takes at once.
+AMPLE, LEAN = (150_000_000, 1 << 18, 1 << 20, BATCH_BYTES), (4_000_000, 1 << 14, 1 << 16, 250_000)
 
 
 def byte_letters() -> dict[int, str]:
@@ -69,7 +67,7 @@ class PrefixEncoder:
     """
 
     def __init__(self, definition: str, lean: bool = False):
-        room, words, self.at_once = LEAN if lean else AMPLE
+        room, words, self.room, self.at_once = LEAN if lean else AMPLE
         spec = json.loads(definition)
         model = spec["model"]
         self.ids = model["vocab"]
@@ -82,7 +80,6 @@ class PrefixEncoder:
         self.parts: dict[int, tuple[int, int, int]] = {}
         for r, (a, b) in enumerate(pairs):
             self.parts.setdefault(ids[a + b], (ids[a], ids[b], r))
-        self.room = PAIRS
         self.automaton = ahocorasick.Automaton()
         for token, i in ids.items():
             if len(token) == 1 or i in self.parts:

@@ -91,3 +91,9 @@ def test_a_lean_encoder_gives_the_same_ids_in_less_memory(rows, tokenizers):
         tracemalloc.stop()
         found.append((size, ids[-1]))
     assert found[0] == found[1] and peaks[1] < peaks[0] / 2
+
+
+def test_a_lean_encoder_remembers_fewer_pairs_of_tokens(tokenizers):
+    with open(f"{tokenizers}/byte_bpe_50k.json", encoding="utf-8") as file:
+        definition = file.read()
+    assert bpe.PrefixEncoder(definition, lean=True).room < bpe.PrefixEncoder(definition).room / 8
