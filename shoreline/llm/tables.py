@@ -1,21 +1,11 @@
-"""Intermediate tables in the shared work folder, and connected components over them."""
+"""Connected components, over intermediate tables in the shared work folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoreline.session import work_folder
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder in shared storage and read back.
-
-    Later steps start from the files, so a lost executor costs none of what came before.
-    """
-    folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from shoreline.sources.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from shoreline.sources.tables import read_stored
 from shoreline.spec import ORDERS, PRODUCTS, SPECS
 from shoreline.streaming.drop_loads import load_ready_drops
+from shoreline.streaming.ingest import merge_newer, state_spec
 from shoreline.streaming.late_orders import landed_rows, late_order_counts, watch_late_orders
 
 DAY = dt.datetime(2025, 4, 10, tzinfo=dt.timezone.utc)
@@ -77,3 +78,18 @@ def test_drops_load_once_when_complete(spark, tmp_path):
     assert reports == [{}, d2, both, both]
     found = {(r.product_id, r.product_name) for r in read_stored(spark, f"{work}/tables/products", PRODUCTS).collect()}
     assert found == {("1", "late"), ("2", "a")}
+
+
+def test_only_partitions_that_lose_a_row_are_written_anew(spark, tmp_path):
+    path = str(tmp_path / "products")
+    rows = lambda day, *found: spark.createDataFrame([(*r, None, r[0] + str(day), DAY.replace(day=day), "f") for r in found], state_spec(PRODUCTS).schema)
+    files = lambda: {p.parent.name + p.name for p in (tmp_path / "products").glob("*/*.parquet")}
+    merge_newer(spark, path, rows(10, ("1", "a"), ("2", "b"), ("3", "c")), PRODUCTS)
+    before = files()
+    # 4 is new, 2 moves from b to a, 3 comes from an older file.
+    for replay in (False, True):
+        merge_newer(spark, path, rows(11, ("4", "a"), ("2", "a")).union(rows(9, ("3", "c"))), PRODUCTS)
+        found = sorted((r.product_id, r.department_id, r.product_name) for r in read_stored(spark, path, PRODUCTS).collect())
+        assert found == [("1", "a", "110"), ("2", "a", "211"), ("3", "c", "310"), ("4", "a", "411")]
+        if not replay:
+            assert {f for f in before if "=b" not in f} <= files()
