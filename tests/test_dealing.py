@@ -8,7 +8,7 @@ from shoreline.functions.cleaning import cast_to_schema
 from shoreline.functions.ordering import pick_greatest
 from shoreline.operators.quality import exact_copies_per_file
 from shoreline.operators.versions import current_versions
-from shoreline.plans.loads import fold_batches
+from shoreline.plans.loads import fold_batches, landing_order
 from shoreline.spec import ORDERS
 
 
@@ -43,3 +43,10 @@ def test_loads_do_not_sort_rows_before_the_shuffle(spark):
 def test_repeated_lines_are_not_counted_before_the_shuffle(spark):
     lines = orders(spark).select("order_id", "source_file")
     assert "Aggregate" not in before_dealing(exact_copies_per_file(lines), "order_id")
+
+
+def test_file_order_in_loads_carries_no_path(spark):
+    files = spark.sql("SELECT * FROM VALUES ('b', 1, true), ('a', 1, true), ('c', 0, true), ('d', 2, false) AS f(path, modified_at, accepted)")
+    order = landing_order(files)
+    assert "string" not in order.schema["_order"].dataType.simpleString()
+    assert [r.path for r in order.orderBy("_order").collect()] == ["c", "a", "b"]
